@@ -36,10 +36,13 @@ def pair_occurrences(
     scope_cols: Sequence[str] = (),
     order_col: str = ORDER,
     bucket_size: int = DEFAULT_BUCKET,
+    dedupe: bool = True,
 ) -> DataFrame:
     """``(first_token, second_token)`` per occurrence: tokens matching ``pattern`` (all if
-    None) paired with the previous such token in ``order_col`` order within the scope."""
-    return consecutive_pairs(lines, _line_tokens(lower=lower, pattern=pattern), order_col, scope_cols, bucket_size)
+    None) paired with the previous such token in ``order_col`` order within the scope.
+    Copies of a line (same ``order_col``) are dropped unless ``dedupe`` is off."""
+    tokens = _line_tokens(lower=lower, pattern=pattern)
+    return consecutive_pairs(lines, tokens, order_col, scope_cols, bucket_size, dedupe)
 
 
 def count_pairs(pairs: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def split_ids(
     inside its ``split_bytes`` range, as a line-record reader assigns them.
     """
     sized = lines.withColumn("_bytes", F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + F.lit(1))
-    offsets = prefix_sum(sized, "_bytes", order_col, file_cols, out_col="_offset")
+    offsets = prefix_sum(sized, "_bytes", order_col, file_cols, out_col="_offset", bucket_size=1 << 16)
     return offsets.withColumn("split_id", F.floor(F.col("_offset") / F.lit(split_bytes)).cast("long")).drop(
         "_bytes", "_offset"
     )
@@ -97,8 +100,10 @@ def split_scope_pair_counts(
     bucket_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Kept-token pair counts whose pairing resets at every input split of every file."""
-    with_split = split_ids(lines, split_bytes, file_cols)
-    pairs = pair_occurrences(with_split, T.KEPT_PATTERN, True, [*file_cols, "split_id"], bucket_size=bucket_size)
+    with_split = split_ids(lines.dropDuplicates(["line_id"]), split_bytes, file_cols)
+    pairs = pair_occurrences(
+        with_split, T.KEPT_PATTERN, True, [*file_cols, "split_id"], bucket_size=bucket_size, dedupe=False
+    )
     return count_pairs(pairs)
 
 

@@ -5,15 +5,21 @@ corpus order across line (and, in corpus scope, file) boundaries.  A plain ``lag
 unpartitioned window would pull every token into one task, so pairs are built in three
 parts instead:
 
-1. pairs inside one line, from its token array - no shuffle;
-2. pairs between lines of the same bucket of ``order_col`` values - a window over the
-   small "edge" table ``(order, first token, last token)``, partitioned by bucket;
-3. pairs between buckets - a window over one summary row per bucket.
-
+1. pairs inside one *bucket* - a run of ``bucket_size`` consecutive order values: lines
+   are hash partitioned by ``(scope, bucket)``, sorted and de-duplicated in one pass, and
+   a window over each sorted bucket carries the last token of the previous non-empty
+   line to the next line's first token;
+2. pairs between buckets, from one summary row per bucket (its first and last token),
+   reduced inside each input split before a small shuffle; buckets are grouped into
+   super-buckets the same way, so the only unpartitioned window sees one row per
+   ``bucket_size ** 2`` order values.
+
+The lines are shuffled once; the window needs no further exchange or sort because the
+shuffle's clustering and the de-duplication's ordering already satisfy it.
 Lines without tokens are skipped, so their neighbours pair up.  ``scope_cols`` resets the
 pairing at every change of scope (a file, an input split); with no scope columns the whole
-corpus is one sequence.  Buckets bound every window partition to ``bucket_size`` order
-values, so a file that holds a third of the corpus is still spread over many tasks.
+corpus is one sequence.  A bucket holds at most ``bucket_size`` lines, so a file holding a
+third of the corpus is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,80 +29,141 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = 1 << 20
+DEFAULT_BUCKET = 1 << 12
 
 
-def _bucket(order_col: str, bucket_size: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long")
+def _bucket(order: Column | str, bucket_size: int) -> Column:
+    """Integer bucket of an integral order value; ``bucket_size`` must be a power of two."""
+    if bucket_size <= 0 or bucket_size & (bucket_size - 1):
+        raise ValueError(f"bucket_size must be a power of two, not {bucket_size}")
+    o = F.col(order) if isinstance(order, str) else order
+    return F.shiftright(o.cast("long"), bucket_size.bit_length() - 1)
 
 
-def previous_in_order(
-    edges: DataFrame,
-    order_col: str,
-    first_col: str,
-    last_col: str,
+def _join_same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` with null-safe equality, keeping one copy of each key.
+
+    Null-safe keys keep the optimizer from inferring extra not-null filters on one branch,
+    which would stop it from reusing the shuffle the branches share.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
+def bucketed_lines(
+    lines: DataFrame,
+    order_col: str = "line_id",
     scope_cols: Sequence[str] = (),
     bucket_size: int = DEFAULT_BUCKET,
+    dedupe: bool = True,
 ) -> DataFrame:
-    """For every edge row, pair the ``last_col`` of the previous row with its ``first_col``.
+    """Lines clustered by ``(scope, _bucket)`` and sorted by ``(scope, _bucket, order)``.
 
-    ``edges`` holds one row per non-empty line: its order value (unique within a scope),
-    its first and its last token.  Returns ``(first_token, second_token)`` rows, one for
-    every row that has a predecessor within its scope.
+    With ``dedupe`` the copies of an order value (identical re-deliveries) are dropped in
+    the same pass: they share a bucket, so the de-duplication needs no shuffle of its own.
     """
     scope = list(scope_cols)
-    e = edges.select(*scope, order_col, first_col, last_col).withColumn("_bucket", _bucket(order_col, bucket_size))
-    in_bucket = Window.partitionBy(*scope, "_bucket").orderBy(order_col)
-    e = e.withColumn("_prev", F.lag(last_col).over(in_bucket))
+    b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
+    if dedupe:
+        return b.dropDuplicates([*scope, "_bucket", order_col])
+    return b.sortWithinPartitions(*scope, "_bucket", order_col)
 
-    within = e.where(F.col("_prev").isNotNull()).select(
-        F.col("_prev").alias("first_token"), F.col(first_col).alias("second_token")
-    )
 
-    # One summary row per bucket: the last token of its last line.
-    tails = e.groupBy(*scope, "_bucket").agg(F.max_by(last_col, order_col).alias("_tail"))
-    over_buckets = Window.partitionBy(*scope).orderBy("_bucket")
-    tails = tails.select(*scope, "_bucket", F.lag("_tail").over(over_buckets).alias("_prev_tail"))
-    heads = e.where(F.col("_prev").isNull()).select(*scope, "_bucket", F.col(first_col).alias("second_token"))
-    across = (
-        heads.join(tails, on=[*scope, "_bucket"], how="inner")
+def _previous_tail(
+    tails: DataFrame, scope: list[str], bucket_col: str, tail_col: str, bucket_size: int, depth: int
+) -> DataFrame:
+    """``(scope, bucket, _prev_tail)``: the tail of the nearest earlier bucket in scope."""
+    if depth == 0:
+        w = Window.partitionBy(*scope).orderBy(bucket_col)
+        return tails.select(*scope, bucket_col, F.lag(tail_col).over(w).alias("_prev_tail"))
+    up, up_tail = f"_super{depth}", f"_stail{depth}"
+    sup = tails.withColumn(up, _bucket(bucket_col, bucket_size))
+    w = Window.partitionBy(*scope, up).orderBy(bucket_col)
+    sup = sup.withColumn("_prev_tail", F.lag(tail_col).over(w))
+    super_tails = sup.groupBy(*scope, up).agg(F.max_by(tail_col, bucket_col).alias(up_tail))
+    prev_super = _previous_tail(super_tails, scope, up, up_tail, bucket_size, depth - 1)
+    firsts = sup.where(F.col("_prev_tail").isNull()).select(*scope, up, bucket_col)
+    fixed = _join_same(firsts, prev_super, [*scope, up]).select(*scope, bucket_col, "_prev_tail")
+    inner = sup.where(F.col("_prev_tail").isNotNull()).select(*scope, bucket_col, "_prev_tail")
+    return inner.unionByName(fixed)
+
+
+def bucket_boundary_pairs(
+    lines: DataFrame,
+    tokens: Column,
+    order_col: str = "line_id",
+    scope_cols: Sequence[str] = (),
+    bucket_size: int = DEFAULT_BUCKET,
+    levels: int = 1,
+    checkpoint: bool = True,
+) -> DataFrame:
+    """Pairs that cross a bucket boundary: the last token of the nearest earlier non-empty
+    bucket with the first token of each bucket.
+
+    Copies of a line are identical, so a bucket's first and last tokens do not depend on
+    them and no de-duplication is needed.  Each input split reduces its lines to one row
+    per bucket before the shuffle; the resulting table (one row per bucket) is
+    checkpointed so that the windows over it do not re-read the corpus.
+    """
+    scope = list(scope_cols)
+    toks = lines.select(*scope, _bucket(order_col, bucket_size).alias("_bucket"), order_col, tokens.alias("_t"))
+    ends = toks.where(F.size("_t") > 0).select(
+        *scope,
+        "_bucket",
+        order_col,
+        F.get(F.col("_t"), F.lit(0)).alias("_first"),
+        F.get(F.col("_t"), F.size("_t") - 1).alias("_last"),
+    )
+    summary = ends.groupBy(*scope, "_bucket").agg(
+        F.min_by("_first", order_col).alias("_head"), F.max_by("_last", order_col).alias("_tail")
+    )
+    if checkpoint:
+        summary = summary.checkpoint(eager=True)
+    prev = _previous_tail(summary.select(*scope, "_bucket", "_tail"), scope, "_bucket", "_tail", bucket_size, levels)
+    return (
+        _join_same(summary.select(*scope, "_bucket", "_head"), prev, [*scope, "_bucket"])
         .where(F.col("_prev_tail").isNotNull())
-        .select(F.col("_prev_tail").alias("first_token"), "second_token")
+        .select(F.col("_prev_tail").alias("first_token"), F.col("_head").alias("second_token"))
     )
-    return within.unionByName(across)
 
 
 def consecutive_pairs(
-    rows: DataFrame,
+    lines: DataFrame,
     tokens: Column,
-    order_col: str,
+    order_col: str = "line_id",
     scope_cols: Sequence[str] = (),
     bucket_size: int = DEFAULT_BUCKET,
+    dedupe: bool = True,
+    levels: int = 1,
 ) -> DataFrame:
     """All ordered pairs of consecutive elements of the concatenated ``tokens`` arrays.
 
-    ``rows`` must have one row per ``order_col`` value within each scope; ``tokens`` is an
-    array column (filter it first to skip rejected tokens).  Returns one
-    ``(first_token, second_token)`` row per pair occurrence; aggregate it as needed.
-    """
-    scope = list(scope_cols)
-    base = rows.select(*scope, order_col, tokens.alias("_toks")).where(F.size("_toks") > 0)
+    ``lines`` holds one row per ``order_col`` value within each scope (or identical copies
+    of it when ``dedupe`` is set); ``tokens`` is an array expression over its columns
+    (filter it first to skip rejected tokens).  Returns one ``(first_token, second_token)``
+    row per pair occurrence; aggregate it as needed.
 
-    inner = (
-        base.where(F.size("_toks") > 1)
-        .select("_toks", F.posexplode("_toks").alias("_pos", "second_token"))
-        .where(F.col("_pos") > 0)
-        .select(F.get(F.col("_toks"), F.col("_pos") - 1).alias("first_token"), "second_token")
-    )
+    One pass over the bucketed lines yields every pair inside a bucket: a running
+    "last non-empty line's last token" (a window over the sorted bucket) supplies the
+    partner of each line's first token.  Pairs across bucket boundaries come from
+    :func:`bucket_boundary_pairs`.
+    """
+    from wordloom.session import checkpoint_root
 
-    edges = base.select(
-        *scope,
-        order_col,
-        F.get(F.col("_toks"), F.lit(0)).alias("_first"),
-        F.get(F.col("_toks"), F.size("_toks") - 1).alias("_last"),
+    checkpoint_root(lines.sparkSession)
+    scope = list(scope_cols)
+    ordered = bucketed_lines(lines, order_col, scope, bucket_size, dedupe)
+    per_line = ordered.select(*scope, "_bucket", order_col, tokens.alias("_toks")).withColumn(
+        "_last", F.get(F.col("_toks"), F.size("_toks") - 1)
     )
-    across = previous_in_order(edges, order_col, "_first", "_last", scope, bucket_size)
-    return inner.unionByName(across)
+    earlier = Window.partitionBy(*scope, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_line = per_line.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
+    exploded = per_line.select("_toks", "_prev", F.posexplode("_toks").alias("_pos", "second_token"))
+    first = F.when(F.col("_pos") == 0, F.col("_prev")).otherwise(F.get(F.col("_toks"), F.col("_pos") - 1))
+    within = exploded.select(first.alias("first_token"), "second_token").where(F.col("first_token").isNotNull())
+    across = bucket_boundary_pairs(lines, tokens, order_col, scope, bucket_size, levels)
+    return within.unionByName(across)
 
 
 def prefix_sum(
@@ -120,7 +187,7 @@ def prefix_sum(
     earlier = Window.partitionBy(*scope).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*scope, "_bucket", F.coalesce(F.sum("_btotal").over(earlier), F.lit(0)).alias("_base"))
     return (
-        d.join(totals, on=[*scope, "_bucket"], how="inner")
+        _join_same(d, totals, [*scope, "_bucket"])
         .withColumn(out_col, F.col("_base") + F.col("_local"))
         .drop("_bucket", "_local", "_base")
     )

@@ -26,6 +26,11 @@ def _lines(spark: SparkSession, folder: str, shards: Iterable[str] | None = None
     return tables.corpus_lines(spark, folder, shards=shards, columns=["text", *extra])
 
 
+def _raw(spark: SparkSession, folder: str, extra: Iterable[str] = ()) -> DataFrame:
+    """Lines with their copies: the pairing jobs drop copies inside their own shuffle."""
+    return tables.corpus_lines(spark, folder, columns=["text", *extra], dedupe=False)
+
+
 def token_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     result = Fq.token_counts(_lines(spark, folder))
     if out:
@@ -38,22 +43,22 @@ def number_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_pair_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = C.token_pair_counts(_lines(spark, folder))
+    result = C.token_pair_counts(_raw(spark, folder))
     if out:
         sinks.write_key_count(result, C.T.pair_key("first_token", "second_token"), "count", out)
     return result
 
 
 def token_pair_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    return C.token_pair_counts(_lines(spark, folder, extra=FILE), scope_cols=FILE)
+    return C.token_pair_counts(_raw(spark, folder, extra=FILE), scope_cols=FILE)
 
 
 def split_scope_pair_counts(spark: SparkSession, folder: str, split_bytes: int = 32 * 1024 * 1024) -> DataFrame:
-    return C.split_scope_pair_counts(_lines(spark, folder, extra=FILE), split_bytes=split_bytes)
+    return C.split_scope_pair_counts(_raw(spark, folder, extra=FILE), split_bytes=split_bytes)
 
 
 def pair_relative_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return C.pair_relative_frequency(_lines(spark, folder))
+    return C.pair_relative_frequency(_raw(spark, folder))
 
 
 def neighbour_stripes(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,14 +88,14 @@ def frequent_words_sorted_output(
 
 
 def frequent_pairs(spark: SparkSession, folder: str, min_count: int = 1000, out: str | None = None) -> DataFrame:
-    result = C.frequent_pairs(_lines(spark, folder), min_count)
+    result = C.frequent_pairs(_raw(spark, folder), min_count)
     if out:
         sinks.write_key_count(result, C.T.pair_key("first_token", "second_token"), "count", out)
     return result
 
 
 def frequent_pairs_per_file(spark: SparkSession, folder: str, min_count: int = 1000) -> DataFrame:
-    return C.frequent_pairs(_lines(spark, folder, extra=FILE), min_count, scope_cols=FILE)
+    return C.frequent_pairs(_raw(spark, folder, extra=FILE), min_count, scope_cols=FILE)
 
 
 def ranked_words(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -146,8 +151,8 @@ def frequent_words_by_category(spark: SparkSession, folder: str, min_count: int
 
 def _skipping(spark: SparkSession, folder: str, per_file: bool = False) -> DataFrame:
     if per_file:
-        return C.skipping_number_words(_lines(spark, folder, extra=FILE), scope_cols=FILE)
-    return C.skipping_number_words(_lines(spark, folder))
+        return C.skipping_number_words(_raw(spark, folder, extra=FILE), scope_cols=FILE)
+    return C.skipping_number_words(_raw(spark, folder))
 
 
 def ranked_number_words(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -181,14 +186,14 @@ def number_word_key_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_number_words(spark: SparkSession, folder: str, k: int = 100, out: str | None = None) -> DataFrame:
-    result = C.top_number_words(C.adjacent_number_words(_lines(spark, folder)), k)
+    result = C.top_number_words(C.adjacent_number_words(_raw(spark, folder)), k)
     if out:
         sinks.write_tuples(result, C.T.pair_key("number", "word"), "count", out, single_file_order=["rank"])
     return result
 
 
 def number_word_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _raw(spark, folder)
     return C.number_word_rule_comparison(C.skipping_number_words(lines), C.adjacent_number_words(lines))
 
 

@@ -22,12 +22,12 @@ def distinct_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Keep one row per key.
 
     Only valid where rows that share the key are identical copies (a re-delivered line,
-    a passenger listed twice), so which copy survives does not matter.  Spark plans this
-    as an aggregation with a map-side partial step, so copies inside one input split are
-    dropped before the shuffle.
+    a passenger listed twice), so which copy survives does not matter.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    # Copies are rare, so a map-side partial step would sort every input split for little
+    # gain: shuffle by key first, then drop copies in one sorted pass after the shuffle.
+    return df.repartition(*keys).dropDuplicates(keys)
 
 
 def corpus_lines(
