@@ -60,6 +60,27 @@ def write_corpus_files(lines: DataFrame, out: str, text: str = "text") -> list[s
     return written
 
 
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """``(shard, file_name, line_no, text)`` from scanned rows ``(_path, _block, text)``.
+
+    Must be applied to rows straight from a text scan, in scan order: within one split the
+    scan order is the line order.  A split is at most one input block, so the window over
+    a split stays bounded.
+    """
+    seq = scanned.withColumn("_seq", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
+    numbered = seq.withColumn("_local", F.row_number().over(in_split))
+    splits = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = prefix_sum(splits, "_n", "_block", ["_path"], out_col="_before", bucket_size=1 << 40)
+    out = numbered.join(splits.select("_path", "_block", "_before"), on=["_path", "_block"], how="inner")
+    return out.select(
+        F.regexp_extract("_path", r"([^/]+)/[^/]+$", 1).alias("shard"),
+        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        (F.col("_before") + F.col("_local")).cast("int").alias("line_no"),
+        "text",
+    )
+
+
 def read_corpus_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Read shard folders written by :func:`write_corpus_files` as ordered lines.
 
@@ -72,21 +93,9 @@ def read_corpus_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFr
     scanned = raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("text"),
     )
-    # A split is at most one input block, so this window stays bounded.
-    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
-    numbered = scanned.withColumn("_local", F.row_number().over(in_split))
-    splits = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    splits = prefix_sum(splits, "_n", "_block", ["_path"], out_col="_before", bucket_size=1 << 40)
-    out = numbered.join(splits.select("_path", "_block", "_before"), on=["_path", "_block"], how="inner")
-    return out.select(
-        F.regexp_extract("_path", r"([^/]+)/[^/]+$", 1).alias("shard"),
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
-        (F.col("_before") + F.col("_local")).cast("int").alias("line_no"),
-        "text",
-    )
+    return number_lines(scanned)
 
 
 def shard_folders(root: str, shards: Sequence[str]) -> list[str]:
