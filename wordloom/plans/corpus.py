@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wordloom.operators import articles as A
 from wordloom.operators import cooccurrence as C
 from wordloom.operators import frequency as Fq
+from wordloom.operators import sketches as S
 from wordloom.sources import sinks
 from wordloom.sources import tables
 
@@ -209,3 +210,70 @@ def doc_header_index(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_check_per_file(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.corpus_lines(spark, folder, dedupe=False)
     return A.delivery_check_per_file(raw)
+
+
+def approx_top_words(spark: SparkSession, folder: str, k: int = 100, capacity: int = 2000) -> DataFrame:
+    """The k most frequent words estimated from merged Misra-Gries summaries."""
+    words = Fq.token_rows(_lines(spark, folder), pattern=C.T.WORD_PATTERN)
+    top = S.approx_top(words, k, key="token", capacity=capacity)
+    return top.select(F.col("key").alias("token"), "estimated_count", "rank")
+
+
+def approx_frequent_pairs(spark: SparkSession, folder: str, min_count: int = 1000, capacity: int = 2000) -> DataFrame:
+    """Word pairs whose count may reach ``min_count``, from merged Misra-Gries summaries.
+
+    The pairs are produced exactly (in corpus order); only their counting is approximate,
+    so no task holds more than ``capacity`` pair counters.
+    """
+    pairs = C.pair_occurrences(_raw(spark, folder), C.T.WORD_PATTERN, False)
+    keyed = pairs.select(F.concat_ws(" ", "first_token", "second_token").alias("key"))
+    found = S.approx_at_least(keyed, min_count, capacity=capacity)
+    return found.select(
+        F.substring_index("key", " ", 1).alias("first_token"),
+        F.substring_index("key", " ", -1).alias("second_token"),
+        "estimated_count",
+    )
+
+
+def neighbour_stripes_text_output(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stripes written as ``token<TAB>{json map}`` text lines and read back."""
+    from wordloom.session import work_folder
+
+    target = out or work_folder(spark, "stripes")
+    lines = C.stripe_text_lines(C.neighbour_stripes(_lines(spark, folder)))
+    sinks.write_lines(lines, "value", target)
+    return spark.read.text(target)
+
+
+def shard_prefix_runs(
+    spark: SparkSession, folder: str, min_count: int = 1000, out: str | None = None
+) -> DataFrame:
+    """Run frequent_words on the first 1, 2, ... n shards, one output folder per prefix.
+
+    Each run reads only its shards (the filter reaches the Parquet scan), replaces the
+    folder ``out/<last shard>`` and records its wall time; the times are written to
+    ``out/_runs`` as a small table.  Returns the union of all runs.
+    """
+    import time
+
+    from wordloom.session import work_folder
+
+    target = out or work_folder(spark, "prefix-runs")
+    # One row per shard folder reaches the driver: the list of runs to make.
+    shards = sorted(r[0] for r in tables.read_table(spark, folder, "corpus_lines").select("shard").distinct().collect())
+    timings = []
+    for i, last in enumerate(shards, start=1):
+        start = time.time()
+        result = Fq.frequent_words(_lines(spark, folder, shards=shards[:i]), min_count)
+        result.write.mode("overwrite").parquet(f"{target}/{last}")
+        timings.append((last, i, time.time() - start))
+    spark.createDataFrame(timings, "through_shard string, shards int, seconds double").write.mode(
+        "overwrite"
+    ).parquet(f"{target}/_runs")
+    runs = [spark.read.parquet(f"{target}/{s}").withColumn("through_shard", F.lit(s)) for s in shards]
+    if not runs:
+        return spark.createDataFrame([], "through_shard string, token string, count bigint")
+    union = runs[0]
+    for r in runs[1:]:
+        union = union.unionByName(r)
+    return union.select("through_shard", "token", "count")

@@ -236,3 +236,21 @@ def latest_snapshot(spark: SparkSession, index: str) -> tuple[str, int] | None:
             if best is None or v > best[1]:
                 best = (status.getPath().toString(), v)
     return best
+
+
+def survival_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train on passengers whose id is not divisible by 5, score the others.
+
+    The fitted pipeline is saved to ``out/model`` and the held-out quality measures
+    (count, ROC AUC, mean probability, survival rate) to ``out/quality``.
+    """
+    from wordloom.operators import model as M
+
+    target = _out(spark, out, "survival-model")
+    pax = tables.passengers(spark, folder, ["Age", "Sex", "Pclass", "Survived"])
+    train, held = M.split_held_out(pax)
+    fitted = M.fit(train)
+    fitted.write().overwrite().save(f"{target}/model")
+    scored = M.score(fitted, held).checkpoint(eager=True)
+    M.quality(scored).write.mode("overwrite").parquet(f"{target}/quality")
+    return scored.select("PassengerId", "probability")
