@@ -120,6 +120,17 @@ def bucket_boundary_pairs(
     )
     if checkpoint:
         summary = summary.checkpoint(eager=True)
+    return boundary_pairs(summary, scope, bucket_size, levels)
+
+
+def boundary_pairs(summary: DataFrame, scope_cols: Sequence[str], bucket_size: int, levels: int = 1) -> DataFrame:
+    """Pairs across bucket boundaries from ``(scope, _bucket, _head, _tail)`` summaries.
+
+    Buckets without tokens have no summary row, so each head pairs with the tail of the
+    nearest earlier non-empty bucket of its scope.
+    """
+    scope = list(scope_cols)
+    summary = summary.where(F.col("_head").isNotNull())
     prev = _previous_tail(summary.select(*scope, "_bucket", "_tail"), scope, "_bucket", "_tail", bucket_size, levels)
     return (
         _join_same(summary.select(*scope, "_bucket", "_head"), prev, [*scope, "_bucket"])
