@@ -33,6 +33,16 @@ WORD_OR_NUMBER_PATTERN = r"\A(?:[a-zA-Z]+|[0-9]+)\z"
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 TRAILING_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]+\\z"
 
+# The same classes without anchors, for matching whole tokens inside a line.
+_CORES = {
+    KEPT_PATTERN: "(?:[a-z]{5,25}|[0-9]{2,12})",
+    WORD_PATTERN: "[a-zA-Z]+",
+    NUMBER_PATTERN: "[0-9]+",
+    WORD_OR_NUMBER_PATTERN: "(?:[a-zA-Z]+|[0-9]+)",
+}
+# What separates tokens under each splitting rule.
+_SEPARATORS = {"space": " ", "whitespace": " \\t\\n\\x0B\\f\\r"}
+
 TOKEN_CLASSES = {
     "kept": KEPT_PATTERN,
     "word": WORD_PATTERN,
@@ -103,6 +113,19 @@ def is_word_or_number(token: Column | str) -> Column:
     return matches(token, WORD_OR_NUMBER_PATTERN)
 
 
+def tokens_matching(text: Column | str, pattern: str, rule: str = "space") -> Column:
+    """The tokens of a line that fully match a class pattern, in line order.
+
+    Equal to splitting by ``rule`` and keeping the matching tokens, but done by one
+    regular-expression scan of the line: a match must start at the line start or after
+    a separator and end at the line end or before one, so it covers exactly one whole
+    token.  A null line gives ``[]``.
+    """
+    sep = _SEPARATORS[rule]
+    regex = f"(?<![^{sep}]){_CORES[pattern]}(?![^{sep}])"
+    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(regex), 0), empty_tokens())
+
+
 def class_filter(tokens: Column, pattern: str) -> Column:
     """Keep only the array elements that fully match ``pattern``, in order."""
     return F.filter(tokens, lambda x: x.rlike(pattern))

@@ -25,8 +25,7 @@ ORDER = "line_id"
 
 def _line_tokens(text: str = "text", lower: bool = False, pattern: str | None = None) -> Column:
     src = F.lower(F.col(text)) if lower else F.col(text)
-    toks = T.space_tokens(src)
-    return T.class_filter(toks, pattern) if pattern else toks
+    return T.tokens_matching(src, pattern) if pattern else T.space_tokens(src)
 
 
 def pair_occurrences(

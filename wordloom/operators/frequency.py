@@ -27,10 +27,15 @@ def token_rows(
     pattern: str | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per token occurrence (column ``token``), optionally filtered by a class pattern."""
+    """One row per token occurrence (column ``token``), optionally only those of a class.
+
+    With a class pattern, the matching tokens are extracted by one scan of each line, so
+    rejected tokens never become rows.
+    """
     src = F.lower(F.col(text)) if lower else F.col(text)
-    rows = lines.select(*keep, F.explode(RULES[rule](src)).alias("token"))
-    return rows.where(T.matches("token", pattern)) if pattern else rows
+    if pattern:
+        return lines.select(*keep, F.explode(T.tokens_matching(src, pattern, rule)).alias("token"))
+    return lines.select(*keep, F.explode(RULES[rule](src)).alias("token"))
 
 
 def count_tokens(
