@@ -7,7 +7,7 @@ Full rankings (a position for every row) avoid ``row_number()`` over an unpartit
 window, which would sort the whole table in one task.  Instead the table is range
 partitioned and sorted by the ordering, each row receives ``monotonically_increasing_id``
 (whose high bits are the partition index and low bits the row's index inside it), the
-result is checkpointed so both passes see the same rows, and each partition's start
+result is written once so both passes see the same rows, and each partition's start
 offset comes from a table with one row per partition.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.session import checkpoint_root
+from wordloom.session import materialize
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -53,16 +53,16 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "position", eager: bool = True) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "position") -> DataFrame:
     """Number all rows 1, 2, 3 ... in ``order`` without a single-partition window.
 
     The order must be total (break ties with the remaining key columns) for positions to
-    be reproducible.  The sorted table is checkpointed to the session's checkpoint folder.
+    be reproducible.  The sorted table is written once below the session's checkpoint
+    folder, so the sort runs once and both passes read the same rows.
     """
-    checkpoint_root(df.sparkSession)
     cols = df.columns
     sorted_ = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_ = sorted_.checkpoint(eager=eager)
+    sorted_ = materialize(sorted_, "positions")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     sizes = sorted_.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition of the sorted table: a bounded table, safe to broadcast.

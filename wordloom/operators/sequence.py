@@ -71,71 +71,81 @@ def bucketed_lines(
 
 
 def _previous_tail(
-    tails: DataFrame, scope: list[str], bucket_col: str, tail_col: str, bucket_size: int, depth: int
+    tails: DataFrame,
+    scope: list[str],
+    bucket_col: str,
+    tail_col: str,
+    bucket_size: int,
+    depth: int,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """``(scope, bucket, _prev_tail)``: the tail of the nearest earlier bucket in scope."""
+    """``(scope, bucket, *extra, _prev_tail)``: the tail of the nearest earlier bucket.
+
+    Buckets are grouped into super-buckets of ``bucket_size``; a window inside each
+    super-bucket finds the previous bucket, and the first bucket of a super-bucket takes
+    the tail of the previous super-bucket, found the same way one level up.
+    """
     if depth == 0:
         w = Window.partitionBy(*scope).orderBy(bucket_col)
-        return tails.select(*scope, bucket_col, F.lag(tail_col).over(w).alias("_prev_tail"))
+        return tails.select(*scope, bucket_col, *extra, F.lag(tail_col).over(w).alias("_prev_tail"))
     up, up_tail = f"_super{depth}", f"_stail{depth}"
-    sup = tails.withColumn(up, _bucket(bucket_col, bucket_size))
+    # One shuffle by (scope, super-bucket) feeds all three uses of this level below, so
+    # the rows under it are computed once and the branches share its output.
+    sup = tails.withColumn(up, _bucket(bucket_col, bucket_size)).repartition(*scope, up)
     w = Window.partitionBy(*scope, up).orderBy(bucket_col)
     sup = sup.withColumn("_prev_tail", F.lag(tail_col).over(w))
-    super_tails = sup.groupBy(*scope, up).agg(F.max_by(tail_col, bucket_col).alias(up_tail))
+    # Carrying the extra columns keeps this branch's shuffle identical to the others'.
+    carried = F.struct(F.col(tail_col).alias("t"), *[F.col(c) for c in extra])
+    super_tails = sup.groupBy(*scope, up).agg(F.max_by(carried, bucket_col).alias("_st")).select(
+        *scope, up, F.col("_st.t").alias(up_tail)
+    )
     prev_super = _previous_tail(super_tails, scope, up, up_tail, bucket_size, depth - 1)
-    firsts = sup.where(F.col("_prev_tail").isNull()).select(*scope, up, bucket_col)
-    fixed = _join_same(firsts, prev_super, [*scope, up]).select(*scope, bucket_col, "_prev_tail")
-    inner = sup.where(F.col("_prev_tail").isNotNull()).select(*scope, bucket_col, "_prev_tail")
+    firsts = sup.where(F.col("_prev_tail").isNull()).select(*scope, up, bucket_col, *extra)
+    fixed = _join_same(firsts, prev_super.drop(up_tail), [*scope, up]).select(
+        *scope, bucket_col, *extra, "_prev_tail"
+    )
+    inner = sup.where(F.col("_prev_tail").isNotNull()).select(*scope, bucket_col, *extra, "_prev_tail")
     return inner.unionByName(fixed)
 
 
-def bucket_boundary_pairs(
+def bucket_summaries(
     lines: DataFrame,
     tokens: Column,
     order_col: str = "line_id",
     scope_cols: Sequence[str] = (),
     bucket_size: int = DEFAULT_BUCKET,
-    levels: int = 1,
-    checkpoint: bool = True,
 ) -> DataFrame:
-    """Pairs that cross a bucket boundary: the last token of the nearest earlier non-empty
-    bucket with the first token of each bucket.
+    """``(scope, _bucket, _head, _tail)``: first and last token of every bucket.
 
-    Copies of a line are identical, so a bucket's first and last tokens do not depend on
-    them and no de-duplication is needed.  Each input split reduces its lines to one row
-    per bucket before the shuffle; the resulting table (one row per bucket) is
-    checkpointed so that the windows over it do not re-read the corpus.
+    Reads the same shuffle as :func:`bucketed_lines`, so the corpus is scanned and
+    shuffled once for both.  Copies of a line are identical, so the first and last
+    tokens do not depend on them and no de-duplication is needed.  Empty lines are
+    skipped inside the aggregate (not by a filter, which the optimizer could push below
+    the shared shuffle and so duplicate it).
     """
     scope = list(scope_cols)
-    toks = lines.select(*scope, _bucket(order_col, bucket_size).alias("_bucket"), order_col, tokens.alias("_t"))
-    ends = toks.where(F.size("_t") > 0).select(
-        *scope,
-        "_bucket",
-        order_col,
-        F.get(F.col("_t"), F.lit(0)).alias("_first"),
-        F.get(F.col("_t"), F.size("_t") - 1).alias("_last"),
-    )
-    summary = ends.groupBy(*scope, "_bucket").agg(
-        F.min_by("_first", order_col).alias("_head"), F.max_by("_last", order_col).alias("_tail")
+    b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
+    t = b.select(*scope, "_bucket", order_col, tokens.alias("_t"))
+    nonempty = F.size("_t") > 0
+    first = F.struct(F.col(order_col).alias("o"), F.get(F.col("_t"), F.lit(0)).alias("tok"))
+    last = F.struct(F.col(order_col).alias("o"), F.get(F.col("_t"), F.size("_t") - 1).alias("tok"))
+    summary = t.groupBy(*scope, "_bucket").agg(
+        F.min(F.when(nonempty, first)).alias("_h"), F.max(F.when(nonempty, last)).alias("_l")
     )
-    if checkpoint:
-        summary = summary.checkpoint(eager=True)
-    return boundary_pairs(summary, scope, bucket_size, levels)
+    return summary.select(*scope, "_bucket", F.col("_h.tok").alias("_head"), F.col("_l.tok").alias("_tail"))
 
 
 def boundary_pairs(summary: DataFrame, scope_cols: Sequence[str], bucket_size: int, levels: int = 1) -> DataFrame:
     """Pairs across bucket boundaries from ``(scope, _bucket, _head, _tail)`` summaries.
 
-    Buckets without tokens have no summary row, so each head pairs with the tail of the
-    nearest earlier non-empty bucket of its scope.
+    Buckets without tokens have a null head and are left out, so each head pairs with
+    the tail of the nearest earlier non-empty bucket of its scope.
     """
     scope = list(scope_cols)
-    summary = summary.where(F.col("_head").isNotNull())
-    prev = _previous_tail(summary.select(*scope, "_bucket", "_tail"), scope, "_bucket", "_tail", bucket_size, levels)
-    return (
-        _join_same(summary.select(*scope, "_bucket", "_head"), prev, [*scope, "_bucket"])
-        .where(F.col("_prev_tail").isNotNull())
-        .select(F.col("_prev_tail").alias("first_token"), F.col("_head").alias("second_token"))
+    rows = summary.where(F.col("_head").isNotNull()).select(*scope, "_bucket", "_head", "_tail")
+    prev = _previous_tail(rows, scope, "_bucket", "_tail", bucket_size, levels, extra=["_head"])
+    return prev.where(F.col("_prev_tail").isNotNull()).select(
+        F.col("_prev_tail").alias("first_token"), F.col("_head").alias("second_token")
     )
 
 
@@ -158,11 +168,8 @@ def consecutive_pairs(
     One pass over the bucketed lines yields every pair inside a bucket: a running
     "last non-empty line's last token" (a window over the sorted bucket) supplies the
     partner of each line's first token.  Pairs across bucket boundaries come from
-    :func:`bucket_boundary_pairs`.
+    :func:`bucket_summaries`, which reads the same shuffle.
     """
-    from wordloom.session import checkpoint_root
-
-    checkpoint_root(lines.sparkSession)
     scope = list(scope_cols)
     ordered = bucketed_lines(lines, order_col, scope, bucket_size, dedupe)
     per_line = ordered.select(*scope, "_bucket", order_col, tokens.alias("_toks")).withColumn(
@@ -173,7 +180,7 @@ def consecutive_pairs(
     exploded = per_line.select("_toks", "_prev", F.posexplode("_toks").alias("_pos", "second_token"))
     first = F.when(F.col("_pos") == 0, F.col("_prev")).otherwise(F.get(F.col("_toks"), F.col("_pos") - 1))
     within = exploded.select(first.alias("first_token"), "second_token").where(F.col("first_token").isNotNull())
-    across = bucket_boundary_pairs(lines, tokens, order_col, scope, bucket_size, levels)
+    across = boundary_pairs(bucket_summaries(lines, tokens, order_col, scope, bucket_size), scope, bucket_size, levels)
     return within.unionByName(across)
 
 

@@ -15,7 +15,7 @@ from wordloom.operators import counts as K
 from wordloom.operators import passengers as Px
 from wordloom.operators import reconcile as R
 from wordloom.plans import corpus as P
-from wordloom.session import work_folder
+from wordloom.session import materialize, work_folder
 from wordloom.sources import count_files, csv_tables, sinks, tables, text_files
 
 
@@ -251,6 +251,6 @@ def survival_model(spark: SparkSession, folder: str, out: str | None = None) ->
     train, held = M.split_held_out(pax)
     fitted = M.fit(train)
     fitted.write().overwrite().save(f"{target}/model")
-    scored = M.score(fitted, held).checkpoint(eager=True)
+    scored = materialize(M.score(fitted, held), "survival-scores")
     M.quality(scored).write.mode("overwrite").parquet(f"{target}/quality")
     return scored.select("PassengerId", "probability")

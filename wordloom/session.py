@@ -64,3 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage after one computation of ``df`` (a reliable checkpoint of an
+    uncached plan computes it twice: once for the action, once for the write).  The
+    folder is left for the checkpoint folder's own retention.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
