@@ -102,45 +102,51 @@ def top_words_per_shard(lines: DataFrame, k: int = 10, shard: str = "shard") ->
     return ranking.top_k_per_group(counts, [shard], [F.desc("count"), F.asc("token")], k)
 
 
-def shard_index(lines: DataFrame, shard: str = "shard") -> DataFrame:
-    """``(shard, shard_no)``: the shards present, numbered 1.. in binary order of name.
+def shard_index(shards: DataFrame, shard: str = "shard") -> DataFrame:
+    """``(shard, shard_no, shards)``: the shards present, numbered 1.. in binary order of
+    name, with their number.
 
-    One row per shard folder, so the single-partition window stays small.
+    ``shards`` holds one row per shard or per line; only its distinct shard names count.
+    The table has one row per shard folder, so the single-partition window stays small.
     """
-    shards = lines.select(shard).distinct()
-    return shards.withColumn("shard_no", F.row_number().over(Window.orderBy(shard)).cast("int"))
+    names = shards.select(shard).distinct()
+    return names.select(
+        shard,
+        F.row_number().over(Window.orderBy(shard)).cast("int").alias("shard_no"),
+        F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))).cast("int").alias("shards"),
+    )
 
 
-def cumulative_frequent_words(lines: DataFrame, min_count: int = 1000, shard: str = "shard") -> DataFrame:
+def cumulative_frequent_words(
+    lines: DataFrame, min_count: int = 1000, shard: str = "shard", shards: DataFrame | None = None
+) -> DataFrame:
     """For every shard prefix (in name order) the words whose prefix total reaches ``min_count``.
 
     One scan: counts per (shard, word), a running sum per word over its shards, and each
     running total is then valid from its shard up to the next shard holding the word.
-    Rows are emitted only for prefixes in which the word qualifies.
+    Rows are emitted only for prefixes in which the word qualifies.  ``shards`` lists the
+    shards present (default: those of ``lines``); pass a narrow table to spare a pass.
     """
     counts = word_counts(lines, by=[shard])
-    index = shard_index(lines, shard)
-    last_shard = index.agg(F.max("shard_no")).scalar()
+    index = shard_index(shards if shards is not None else lines, shard)
     c = counts.join(index, on=shard, how="inner")
     per_word = Window.partitionBy("token").orderBy("shard_no")
     c = c.select(
         "token",
         "shard_no",
         F.sum("count").over(per_word.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
-        F.lead("shard_no").over(per_word).alias("_next"),
+        F.coalesce(F.lead("shard_no").over(per_word) - 1, F.col("shards")).alias("_until"),
     ).where(F.col("count") >= min_count)
-    c = c.select(
-        "token",
-        "count",
-        F.explode(F.sequence(F.col("shard_no"), F.coalesce(F.col("_next") - 1, last_shard))).alias("shard_no"),
+    c = c.select("token", "count", F.explode(F.sequence(F.col("shard_no"), F.col("_until"))).alias("shard_no"))
+    return c.join(index.select(shard, "shard_no"), on="shard_no", how="inner").select(
+        F.col(shard).alias("through_shard"), "token", "count"
     )
-    return c.join(index, on="shard_no", how="inner").select(F.col(shard).alias("through_shard"), "token", "count")
 
 
-def vocabulary_growth(lines: DataFrame, shard: str = "shard") -> DataFrame:
+def vocabulary_growth(lines: DataFrame, shard: str = "shard", shards: DataFrame | None = None) -> DataFrame:
     """Distinct kept tokens first seen in each shard, and the running vocabulary size."""
     kept = count_tokens(lines, T.KEPT_PATTERN, lower=True, by=[shard])
-    index = shard_index(lines, shard)
+    index = shard_index(shards if shards is not None else lines, shard)
     first_seen = (
         kept.join(index, on=shard, how="inner")
         .groupBy("token")

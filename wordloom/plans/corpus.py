@@ -129,12 +129,18 @@ def shard_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Fq.shard_word_counts(_lines(spark, folder, extra=["shard"]))
 
 
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard column alone: copies do not change the set of shards, so no de-duplication."""
+    return tables.read_table(spark, folder, "corpus_lines").select("shard")
+
+
 def cumulative_frequent_words(spark: SparkSession, folder: str, min_count: int = 1000) -> DataFrame:
-    return Fq.cumulative_frequent_words(_lines(spark, folder, extra=["shard"]), min_count)
+    lines = _lines(spark, folder, extra=["shard"])
+    return Fq.cumulative_frequent_words(lines, min_count, shards=_shards(spark, folder))
 
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return Fq.vocabulary_growth(_lines(spark, folder, extra=["shard"]))
+    return Fq.vocabulary_growth(_lines(spark, folder, extra=["shard"]), shards=_shards(spark, folder))
 
 
 def approx_vocabulary_by_shard(spark: SparkSession, folder: str) -> DataFrame:
