@@ -178,3 +178,20 @@ def test_position_numbering_is_gap_free(spark):
     for items in by_group.values():
         items.sort()
         assert [p for _, p in items] == list(range(1, len(items) + 1))
+
+
+def test_above_mean_job_reads_csv_and_writes_csv(spark, scratch):
+    from wordloom.plans import tables as T
+
+    # made-up manifest with a repeated passenger
+    rows = [
+        (1, 1, 1, "Oak, Mr. A", "male", 50.0, 0, 0, "T1", 1.0, None, "S"),
+        (1, 1, 1, "Oak, Mr. A", "male", 50.0, 0, 0, "T1", 1.0, None, "S"),
+        (2, 0, 3, "Ash, Ms. B", "female", 10.0, 0, 0, "T2", 1.0, None, "Q"),
+        (3, 0, 3, "Yew, Mr. C", "male", None, 0, 0, "T3", 1.0, None, "C"),
+    ]
+    sinks.write_csv(spark.createDataFrame(rows, csv_tables.PASSENGER_SCHEMA), f"{scratch}/in")
+    result = T.above_mean_ages(spark, scratch, out=f"{scratch}/out", csv=f"{scratch}/in")
+    assert [tuple(r) for r in result.collect()] == [("Oak", 50.0, 30.0)]
+    back = csv_tables.read_csv(spark, f"{scratch}/out", "LastName string, Age double, AverageAge double")
+    assert [tuple(r) for r in back.collect()] == [("Oak", 50.0, 30.0)]

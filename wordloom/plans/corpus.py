@@ -62,8 +62,11 @@ def pair_relative_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return C.pair_relative_frequency(_raw(spark, folder))
 
 
-def neighbour_stripes(spark: SparkSession, folder: str) -> DataFrame:
-    return C.neighbour_stripes(_lines(spark, folder))
+def neighbour_stripes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    result = C.neighbour_stripes(_lines(spark, folder))
+    if out:
+        sinks.write_lines(C.stripe_text_lines(result), "value", out)
+    return result
 
 
 def neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,22 +26,34 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 # --- passengers -----------------------------------------------------------------------
 
 
-def above_mean_ages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = Px.above_mean(tables.passengers(spark, folder, ["Name", "Age"]))
+def _passengers(spark: SparkSession, folder: str, columns: list[str], csv: str | None = None) -> DataFrame:
+    """Passengers from the table folder, or from a CSV file or folder with a header."""
+    if csv is None:
+        return tables.passengers(spark, folder, columns)
+    df = csv_tables.read_passenger_csv(spark, csv).select("PassengerId", *columns)
+    return tables.distinct_by(df, "PassengerId")
+
+
+def above_mean_ages(spark: SparkSession, folder: str, out: str | None = None, csv: str | None = None) -> DataFrame:
+    result = Px.above_mean(_passengers(spark, folder, ["Name", "Age"], csv))
     if out:
         sinks.write_csv(result, out, single_file=True)
     return result
 
 
-def above_mean_ages_sql(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = Px.above_mean_sql(spark, tables.passengers(spark, folder, ["Name", "Age"]))
+def above_mean_ages_sql(
+    spark: SparkSession, folder: str, out: str | None = None, csv: str | None = None
+) -> DataFrame:
+    result = Px.above_mean_sql(spark, _passengers(spark, folder, ["Name", "Age"], csv))
     if out:
         sinks.write_csv(result, out, single_file=True)
     return result
 
 
-def above_imputed_mean(spark: SparkSession, folder: str, fill: float = 23.0, out: str | None = None) -> DataFrame:
-    result = Px.above_imputed_mean(spark, tables.passengers(spark, folder, ["Name", "Age"]), fill)
+def above_imputed_mean(
+    spark: SparkSession, folder: str, fill: float = 23.0, out: str | None = None, csv: str | None = None
+) -> DataFrame:
+    result = Px.above_imputed_mean(spark, _passengers(spark, folder, ["Name", "Age"], csv), fill)
     if out:
         sinks.write_csv(result, out)
     return result
