@@ -195,3 +195,12 @@ def test_above_mean_job_reads_csv_and_writes_csv(spark, scratch):
     assert [tuple(r) for r in result.collect()] == [("Oak", 50.0, 30.0)]
     back = csv_tables.read_csv(spark, f"{scratch}/out", "LastName string, Age double, AverageAge double")
     assert [tuple(r) for r in back.collect()] == [("Oak", 50.0, 30.0)]
+
+
+def test_csv_files_with_different_headers_stack_by_name(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as fh:
+        fh.write("LastName,Age\nOak,3\n")
+    with open(f"{scratch}/b.csv", "w") as fh:
+        fh.write("Age,LastName,Note\n4,Elm,x\n")
+    df = csv_tables.read_csv_files(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
+    assert sorted(map(tuple, df.select("LastName", "Age", "Note").collect())) == [("Elm", 4, "x"), ("Oak", 3, None)]
