@@ -86,3 +86,28 @@ def test_prefix_sum(spark, bucket_size):
             if s2 == s:
                 assert got[o] == run
                 run += v
+
+
+@pytest.mark.parametrize("bucket_size", [1, 2, 8, 4096])
+def test_adjacent_number_words_match_brute_force(spark, bucket_size):
+    from wordloom.operators.cooccurrence import adjacent_number_words
+
+    rng = random.Random(bucket_size)
+    # made-up lines of numbers, words and other tokens
+    vocab = ["12", "007", "cats", "Dogs", "x1", "", "3.5", "and"]
+    rows, line_id = [], 0
+    for _ in range(150):
+        line_id += rng.choice([1, 2])
+        k = rng.randint(0, 4)
+        text = None if rng.random() < 0.05 else " ".join(rng.choice(vocab) for _ in range(k))
+        rows.append((line_id, text))
+    rows += rows[:10]
+    seq = []
+    for _, text in sorted(set(rows), key=lambda r: r[0]):
+        seq.extend(_java_split(text))
+    expected = Counter(
+        (a, b) for a, b in zip(seq, seq[1:]) if a.isdigit() and a.isascii() and b.isascii() and b.isalpha()
+    )
+    df = spark.createDataFrame(rows, "line_id long, text string").repartition(4)
+    got = Counter({(r[0], r[1]): r[2] for r in adjacent_number_words(df, bucket_size=bucket_size).collect()})
+    assert got == expected

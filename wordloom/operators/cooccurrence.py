@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions import tokens as T
 from wordloom.operators import ranking
-from wordloom.operators.sequence import DEFAULT_BUCKET, consecutive_pairs, prefix_sum
+from wordloom.operators.sequence import DEFAULT_BUCKET, consecutive_pairs, prefix_sum, selected_pairs
 
 ORDER = "line_id"
 
@@ -123,9 +123,25 @@ def skipping_number_words(
     )
 
 
-def adjacent_number_words(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """``(number, word, count)``: a number immediately followed by a word among raw tokens."""
-    pairs = pair_occurrences(lines, None, False, bucket_size=bucket_size)
+# A number token directly followed by a word token within one line.
+ADJACENT_NUMBER_WORD = "(?<![^ ])([0-9]+) ([a-zA-Z]+)(?![^ ])"
+
+
+def adjacent_number_words(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET, dedupe: bool = True) -> DataFrame:
+    """``(number, word, count)``: a number immediately followed by a word among raw tokens.
+
+    Inside a line the pairs are found by one regular-expression scan (two such pairs
+    cannot overlap, since a word never starts one); only the first and last raw token of
+    each line take part in the pairing across lines.
+    """
+    text = F.col("text")
+    raw = T.space_tokens(text)
+    inline = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(ADJACENT_NUMBER_WORD), 1).alias("first_token"),
+        F.regexp_extract_all(text, F.lit(ADJACENT_NUMBER_WORD), 2).alias("second_token"),
+    )
+    first, last = F.get(raw, F.lit(0)), F.get(raw, F.size(raw) - 1)
+    pairs = selected_pairs(lines, inline, first, last, ORDER, (), bucket_size, dedupe)
     pairs = pairs.where(T.is_number("first_token") & T.is_word("second_token"))
     return pairs.groupBy(F.col("first_token").alias("number"), F.col("second_token").alias("word")).agg(
         F.count(F.lit(1)).alias("count")

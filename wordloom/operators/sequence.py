@@ -110,27 +110,29 @@ def _previous_tail(
 
 def bucket_summaries(
     lines: DataFrame,
-    tokens: Column,
+    first: Column,
+    last: Column,
     order_col: str = "line_id",
     scope_cols: Sequence[str] = (),
     bucket_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """``(scope, _bucket, _head, _tail)``: first and last token of every bucket.
 
-    Reads the same shuffle as :func:`bucketed_lines`, so the corpus is scanned and
-    shuffled once for both.  Copies of a line are identical, so the first and last
-    tokens do not depend on them and no de-duplication is needed.  Empty lines are
-    skipped inside the aggregate (not by a filter, which the optimizer could push below
-    the shared shuffle and so duplicate it).
+    ``first`` and ``last`` give each line's first and last token (null for a line without
+    tokens).  Reads the same shuffle as :func:`bucketed_lines`, so the corpus is scanned
+    and shuffled once for both.  Copies of a line are identical, so the result does not
+    depend on them and no de-duplication is needed.  Lines without tokens are skipped
+    inside the aggregate (not by a filter, which the optimizer could push below the
+    shared shuffle and so duplicate it).
     """
     scope = list(scope_cols)
     b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
-    t = b.select(*scope, "_bucket", order_col, tokens.alias("_t"))
-    nonempty = F.size("_t") > 0
-    first = F.struct(F.col(order_col).alias("o"), F.get(F.col("_t"), F.lit(0)).alias("tok"))
-    last = F.struct(F.col(order_col).alias("o"), F.get(F.col("_t"), F.size("_t") - 1).alias("tok"))
+    t = b.select(*scope, "_bucket", order_col, first.alias("_f"), last.alias("_z"))
+    head = F.struct(F.col(order_col).alias("o"), F.col("_f").alias("tok"))
+    tail = F.struct(F.col(order_col).alias("o"), F.col("_z").alias("tok"))
     summary = t.groupBy(*scope, "_bucket").agg(
-        F.min(F.when(nonempty, first)).alias("_h"), F.max(F.when(nonempty, last)).alias("_l")
+        F.min(F.when(F.col("_f").isNotNull(), head)).alias("_h"),
+        F.max(F.when(F.col("_z").isNotNull(), tail)).alias("_l"),
     )
     return summary.select(*scope, "_bucket", F.col("_h.tok").alias("_head"), F.col("_l.tok").alias("_tail"))
 
@@ -170,6 +172,8 @@ def consecutive_pairs(
     partner of each line's first token.  Pairs across bucket boundaries come from
     :func:`bucket_summaries`, which reads the same shuffle.
     """
+    first = F.get(tokens, F.lit(0))
+    last = F.get(tokens, F.size(tokens) - 1)
     scope = list(scope_cols)
     ordered = bucketed_lines(lines, order_col, scope, bucket_size, dedupe)
     per_line = ordered.select(*scope, "_bucket", order_col, tokens.alias("_toks")).withColumn(
@@ -178,10 +182,48 @@ def consecutive_pairs(
     earlier = Window.partitionBy(*scope, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     per_line = per_line.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
     exploded = per_line.select("_toks", "_prev", F.posexplode("_toks").alias("_pos", "second_token"))
-    first = F.when(F.col("_pos") == 0, F.col("_prev")).otherwise(F.get(F.col("_toks"), F.col("_pos") - 1))
-    within = exploded.select(first.alias("first_token"), "second_token").where(F.col("first_token").isNotNull())
-    across = boundary_pairs(bucket_summaries(lines, tokens, order_col, scope, bucket_size), scope, bucket_size, levels)
-    return within.unionByName(across)
+    partner = F.when(F.col("_pos") == 0, F.col("_prev")).otherwise(F.get(F.col("_toks"), F.col("_pos") - 1))
+    within = exploded.select(partner.alias("first_token"), "second_token").where(F.col("first_token").isNotNull())
+    summaries = bucket_summaries(lines, first, last, order_col, scope, bucket_size)
+    return within.unionByName(boundary_pairs(summaries, scope, bucket_size, levels))
+
+
+PAIR_TYPE = "array<struct<first_token:string,second_token:string>>"
+
+
+def selected_pairs(
+    lines: DataFrame,
+    inline: Column,
+    first: Column,
+    last: Column,
+    order_col: str = "line_id",
+    scope_cols: Sequence[str] = (),
+    bucket_size: int = DEFAULT_BUCKET,
+    dedupe: bool = True,
+    levels: int = 1,
+) -> DataFrame:
+    """Pairs of consecutive tokens where the caller picks the pairs inside each line.
+
+    ``inline`` is the array of wanted ``(first_token, second_token)`` pairs inside a line;
+    ``first`` and ``last`` are the line's first and last token (null when it has none).
+    Pairs across lines are every (last token of the previous line with tokens, first
+    token of the line), in corpus order within the scope; filter them as needed.  Useful
+    when only a few in-line pairs matter, so that the other tokens never become rows.
+    """
+    scope = list(scope_cols)
+    ordered = bucketed_lines(lines, order_col, scope, bucket_size, dedupe)
+    per_line = ordered.select(
+        *scope, "_bucket", order_col, first.alias("_first"), last.alias("_last"), inline.cast(PAIR_TYPE).alias("_pairs")
+    )
+    earlier = Window.partitionBy(*scope, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_line = per_line.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
+    cross = F.struct(F.col("_prev").alias("first_token"), F.col("_first").alias("second_token"))
+    both = F.col("_prev").isNotNull() & F.col("_first").isNotNull()
+    empty = F.array().cast(PAIR_TYPE)
+    pairs = F.concat(F.when(both, F.array(cross)).otherwise(empty), F.coalesce(F.col("_pairs"), empty))
+    within = per_line.select(F.inline(pairs))
+    summaries = bucket_summaries(lines, first, last, order_col, scope, bucket_size)
+    return within.unionByName(boundary_pairs(summaries, scope, bucket_size, levels))
 
 
 def prefix_sum(
