@@ -223,19 +223,16 @@ def neighbour_counts(lines: DataFrame) -> DataFrame:
 
 
 def neighbour_stripes(lines: DataFrame) -> DataFrame:
-    """One row per centre token with its neighbour map (possibly empty), keys sorted.
+    """One row per centre token with its neighbour map (possibly empty).
 
     Maps are built after counting, so each entry crosses the shuffle once as a count.
     """
     counts = neighbour_pair_counts(lines)
     entry = F.when(F.col("neighbour").isNotNull(), F.struct(F.col("neighbour"), F.col("count")))
-    return counts.groupBy("token").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stripe")
-    )
+    return counts.groupBy("token").agg(F.map_from_entries(F.collect_list(entry)).alias("stripe"))
 
 
 def stripe_text_lines(stripes: DataFrame) -> DataFrame:
-    """``token<TAB>{json map}`` text lines, one per centre token."""
-    return stripes.select(
-        "token", F.concat_ws("\t", F.col("token"), F.to_json(F.col("stripe"))).alias("value")
-    )
+    """``token<TAB>{json map}`` text lines, one per centre token, map keys in binary order."""
+    ordered = F.map_from_entries(F.array_sort(F.map_entries(F.col("stripe"))))
+    return stripes.select("token", F.concat_ws("\t", F.col("token"), F.to_json(ordered)).alias("value"))

@@ -16,7 +16,7 @@ from wordloom.operators import passengers as Px
 from wordloom.operators import reconcile as R
 from wordloom.plans import corpus as P
 from wordloom.session import materialize, work_folder
-from wordloom.sources import count_files, csv_tables, sinks, tables, text_files
+from wordloom.sources import count_files, csv_tables, sinks, snapshots, tables, text_files
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -223,33 +223,17 @@ def upsert_article_index(spark: SparkSession, incoming: DataFrame, index: str) -
     Snapshots are ``index/v=<n>`` folders; the newest complete one is the index.  Writing a
     new snapshot instead of overwriting keeps readers of the old one safe.
     """
-    current = latest_snapshot(spark, index)
+    current = snapshots.latest_snapshot(spark, index)
     if current is None:
         merged, version = A.latest_revisions(incoming), 1
     else:
         path, version = current
         merged, version = A.merge_latest(spark.read.parquet(path), incoming), version + 1
-    target = f"{index.rstrip('/')}/v={version:06d}"
+    target = snapshots.snapshot_folder(index, version)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def latest_snapshot(spark: SparkSession, index: str) -> tuple[str, int] | None:
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(index)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if best is None or v > best[1]:
-                best = (status.getPath().toString(), v)
-    return best
-
-
 def survival_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train on passengers whose id is not divisible by 5, score the others.
 
