@@ -44,8 +44,8 @@ def passenger_last_names(df: DataFrame) -> DataFrame:
 def above_mean(df: DataFrame, value: str = "Age", mean_col: str = "AverageAge") -> DataFrame:
     """Distinct (LastName, value) rows strictly above the mean of ``value``, sorted by name."""
     mean = df.agg(F.avg(value)).scalar()
-    rows = with_last_name(df).where(F.col(value) > mean).select("LastName", value).distinct()
-    return rows.select("LastName", value, mean.alias(mean_col)).orderBy("LastName")
+    rows = with_last_name(df).withColumn(mean_col, mean).where(F.col(value) > F.col(mean_col))
+    return rows.select("LastName", value, mean_col).distinct().orderBy("LastName")
 
 
 def above_mean_sql(
