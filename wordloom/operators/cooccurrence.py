@@ -117,7 +117,10 @@ def skipping_number_words(
     Equivalent to remembering the latest number and letting the next word consume it.
     """
     pairs = pair_occurrences(lines, T.WORD_OR_NUMBER_PATTERN, False, scope_cols, bucket_size=bucket_size)
-    pairs = pairs.where(T.is_number("first_token") & T.is_word("second_token"))
+    # Every token here is all digits or all letters, so its first character tells which.
+    digit_first = F.substring("first_token", 1, 1) <= F.lit("9")
+    letter_second = F.substring("second_token", 1, 1) >= F.lit("A")
+    pairs = pairs.where(digit_first & letter_second)
     return pairs.groupBy(F.col("first_token").alias("number"), F.col("second_token").alias("word")).agg(
         F.count(F.lit(1)).alias("count")
     )
