@@ -31,8 +31,10 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_pairs_scan_and_shuffle_the_corpus_once(spark, sf_small):
+def test_pairs_shuffle_text_only_in_the_ordered_pass(spark, sf_small):
     plan = _final_plan(C.token_pair_counts(spark, sf_small))
-    assert plan.count("FileScan parquet") == 1
+    # one scan feeds the de-duplicated, bucketed pass; one narrow scan feeds the bucket
+    # summaries, whose super-bucket shuffle is shared by every branch that reads it
+    assert plan.count("FileScan parquet") == 2
     assert "ReusedExchange" in plan
     assert "EvalPython" not in plan

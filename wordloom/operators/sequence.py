@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.sources.tables import distinct_by
+
 DEFAULT_BUCKET = 1 << 12
 
 
@@ -60,13 +62,16 @@ def bucketed_lines(
 ) -> DataFrame:
     """Lines clustered by ``(scope, _bucket)`` and sorted by ``(scope, _bucket, order)``.
 
-    With ``dedupe`` the copies of an order value (identical re-deliveries) are dropped in
-    the same pass: they share a bucket, so the de-duplication needs no shuffle of its own.
+    With ``dedupe`` the copies of an order value (identical re-deliveries) are dropped
+    first, by an aggregation that reduces them inside each input split before its own
+    shuffle; clean input (``dedupe=False``) needs only the bucket shuffle.
     """
     scope = list(scope_cols)
-    b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
     if dedupe:
-        return b.dropDuplicates([*scope, "_bucket", order_col])
+        # Copies are dropped inside every input split first, so a line delivered any
+        # number of times reaches the bucket shuffle once.
+        lines = distinct_by(lines, [*scope, order_col])
+    b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
     return b.sortWithinPartitions(*scope, "_bucket", order_col)
 
 
@@ -119,15 +124,13 @@ def bucket_summaries(
     """``(scope, _bucket, _head, _tail)``: first and last token of every bucket.
 
     ``first`` and ``last`` give each line's first and last token (null for a line without
-    tokens).  Reads the same shuffle as :func:`bucketed_lines`, so the corpus is scanned
-    and shuffled once for both.  Copies of a line are identical, so the result does not
-    depend on them and no de-duplication is needed.  Lines without tokens are skipped
-    inside the aggregate (not by a filter, which the optimizer could push below the
-    shared shuffle and so duplicate it).
+    tokens).  Copies of a line are identical, so the summaries do not depend on them: each
+    input split reduces its lines to one row per bucket (a partial aggregation over narrow
+    rows) before a small shuffle, and the text itself is never shuffled here.  Lines
+    without tokens are skipped inside the aggregate.
     """
     scope = list(scope_cols)
-    b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
-    t = b.select(*scope, "_bucket", order_col, first.alias("_f"), last.alias("_z"))
+    t = lines.select(*scope, _bucket(order_col, bucket_size).alias("_bucket"), order_col, first.alias("_f"), last.alias("_z"))
     head = F.struct(F.col(order_col).alias("o"), F.col("_f").alias("tok"))
     tail = F.struct(F.col(order_col).alias("o"), F.col("_z").alias("tok"))
     summary = t.groupBy(*scope, "_bucket").agg(
@@ -170,7 +173,7 @@ def consecutive_pairs(
     One pass over the bucketed lines yields every pair inside a bucket: a running
     "last non-empty line's last token" (a window over the sorted bucket) supplies the
     partner of each line's first token.  Pairs across bucket boundaries come from
-    :func:`bucket_summaries`, which reads the same shuffle.
+    :func:`bucket_summaries`, which never shuffles the text.
     """
     first = F.get(tokens, F.lit(0))
     last = F.get(tokens, F.size(tokens) - 1)

@@ -22,12 +22,15 @@ def distinct_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Keep one row per key.
 
     Only valid where rows that share the key are identical copies (a re-delivered line,
-    a passenger listed twice), so which copy survives does not matter.
+    a passenger listed twice), so which copy survives does not matter.  Spark drops the
+    copies inside every input split before the shuffle (a partial aggregation), so even a
+    line delivered billions of times sends at most one copy per task to one reducer.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    # Copies are rare, so a map-side partial step would sort every input split for little
-    # gain: shuffle by key first, then drop copies in one sorted pass after the shuffle.
-    return df.repartition(*keys).dropDuplicates(keys)
+    # max() of identical copies is the copy itself; unlike first() it is deterministic,
+    # so Spark may reuse this shuffle for every branch of a plan that reads it.
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
 
 
 def corpus_lines(
