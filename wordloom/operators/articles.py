@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.sources.tables import distinct_by
+
 
 ARTICLE_COLUMNS = [
     "article_id",
@@ -125,5 +127,5 @@ def delivery_check_per_file(raw_lines: DataFrame) -> DataFrame:
 
 def clean_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantine)``: one row per line_id, split by whether text is present."""
-    distinct = raw_lines.dropDuplicates(["line_id"])
+    distinct = distinct_by(raw_lines, "line_id")
     return distinct.where(F.col("text").isNotNull()), distinct.where(F.col("text").isNull())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wordloom.functions import tokens as T
 from wordloom.operators import ranking
 from wordloom.operators.sequence import DEFAULT_BUCKET, consecutive_pairs, prefix_sum, selected_pairs
+from wordloom.sources.tables import distinct_by
 
 ORDER = "line_id"
 
@@ -99,7 +100,7 @@ def split_scope_pair_counts(
     bucket_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Kept-token pair counts whose pairing resets at every input split of every file."""
-    with_split = split_ids(lines.dropDuplicates(["line_id"]), split_bytes, file_cols)
+    with_split = split_ids(distinct_by(lines, "line_id"), split_bytes, file_cols)
     pairs = pair_occurrences(
         with_split, T.KEPT_PATTERN, True, [*file_cols, "split_id"], bucket_size=bucket_size, dedupe=False
     )
