@@ -29,3 +29,28 @@ def test_article_index_ignores_arrival_order(spark, scratch):
     # a restart with no new files changes nothing
     again = ST.run_article_index(ST.read_stream(spark, folder, schema, 1), f"{scratch}/ck", f"{scratch}/index")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_token_stream_counts_a_redelivered_line_once(spark, scratch):
+    from wordloom.operators import frequency as Fq
+    from wordloom.streaming import corpus as S
+
+    base = dt.datetime(2024, 3, 1)
+
+    def line(i, text):
+        return (i, "AA", "wiki_00", i, 1, text, base + dt.timedelta(minutes=i))
+
+    # made-up lines; line 2 is delivered again in a later batch
+    batches = [
+        [line(1, "alpha bravo 12"), line(2, "charlie alpha")],
+        [line(2, "charlie alpha"), line(3, "delta  007 alpha")],
+        [line(4, None), line(5, "")],
+    ]
+    folder = f"{scratch}/in"
+    for rows in batches:
+        spark.createDataFrame(rows, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    got = S.run_token_counts(S.read_line_stream(spark, folder, 1), f"{scratch}/ck", f"{scratch}/out")
+    distinct = spark.createDataFrame([r for rows in batches for r in rows], S.LINE_SCHEMA).dropDuplicates(["line_id"])
+    expected = Fq.token_counts(distinct)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert dict(map(tuple, got.collect()))["alpha"] == 3
