@@ -54,3 +54,33 @@ def test_token_stream_counts_a_redelivered_line_once(spark, scratch):
     expected = Fq.token_counts(distinct)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert dict(map(tuple, got.collect()))["alpha"] == 3
+
+
+def test_hourly_counts_accept_late_lines(spark, scratch):
+    from wordloom.streaming import corpus as S
+
+    t0 = dt.datetime(2024, 3, 5, 10, 15)
+
+    def line(i, text, at):
+        return (i, "AA", "wiki_00", i, 1, text, at)
+
+    # made-up lines: the third arrives two days late; the last, without text, only
+    # moves the watermark past every window
+    batches = [
+        [line(1, "alpha bravo", t0), line(2, "alpha", t0 + dt.timedelta(hours=1))],
+        [line(3, "charlie alpha", t0 - dt.timedelta(days=2))],
+        [line(4, None, t0 + dt.timedelta(days=9))],
+    ]
+    folder = f"{scratch}/in"
+    for rows in batches:
+        spark.createDataFrame(rows, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    got = S.run_hourly_token_counts(S.read_line_stream(spark, folder, 1), f"{scratch}/ck", f"{scratch}/out")
+    rows = {(r["window_start"], r["token"]): r["count"] for r in got.collect()}
+    hour = dt.datetime(2024, 3, 5, 10)
+    assert rows == {
+        (hour, "alpha"): 1,
+        (hour, "bravo"): 1,
+        (hour + dt.timedelta(hours=1), "alpha"): 1,
+        (hour - dt.timedelta(days=2), "charlie"): 1,
+        (hour - dt.timedelta(days=2), "alpha"): 1,
+    }
