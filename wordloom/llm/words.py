@@ -66,7 +66,7 @@ class Words:
     """The words of a batch of texts, in order.
 
     `starts` and `ends` are byte positions in `data`; `first[i]` to `first[i + 1]` are
-    the words of text i; `hashes` has one value per word.
+    the words of text i; `hashes` has one value per word and `sums` one prefix sum per byte.
     """
 
     data: np.ndarray
@@ -75,10 +75,16 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def bytes_hash(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the byte ranges [begin, end), white space included."""
+        _, down = _Powers.reach(len(self.sums))
+        return mixed((self.sums[end] - self.sums[begin]) * down[begin])
+
     def prefix(self) -> np.ndarray:
         """Prefix sums from which `runs` takes the hash of any run of words."""
         up, _ = _Powers.reach(len(self.hashes) + 1)
@@ -132,7 +138,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     codes *= up[: len(data)]
     np.cumsum(codes, out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes, sums)
 
 
 def joined(words: Words, keep: np.ndarray) -> pa.Array:
