@@ -52,7 +52,8 @@ def _windows(texts: DataFrame, columns: list[str]) -> DataFrame:
         right = F.expr(f"slice(hashes, {length + 1}, greatest(size(hashes) - {length}, 0))")
         hashed = hashed.withColumn("hashes", F.zip_with(left, right, lambda a, b: F.xxhash64(a, b)))
         length *= 2
-    return hashed.select(*columns, F.posexplode("hashes").alias("at", "window"))
+    # The outer form, since Spark would filter on the array's size and compute it all twice.
+    return hashed.select(*columns, F.posexplode_outer("hashes").alias("at", "window")).where("window is not null")
 
 
 # Slot values of the item and of the document correspond one to one.
