@@ -86,13 +86,15 @@ def remove_repeated_passages(
         )
 
     anchored = map_texts(keyed, runs, f"seed long, stretch long, doc {id_type}, part int, span long")
+    # Counts are stored before they are joined back: Spark then splits the rows of a hot
+    # anchor, stretch or window over many tasks.
     seeds = (
         anchored.groupBy("seed")
         .agg(F.count("*").alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
         .where("n > 1")
         .select("seed", (F.col("low") == F.col("high")).alias("whole"))
     )
-    shared = materialize(anchored.join(seeds, "seed"), "shared-anchors")
+    shared = materialize(anchored.join(materialize(seeds, "repeated-seeds"), "seed"), "shared-anchors")
     differing = shared.where("not whole")
     classes = differing.groupBy("seed", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "part", "span")).alias("at")
@@ -124,8 +126,10 @@ def remove_repeated_passages(
         windows,
         "window long, seed long, stretch long, n long, bit long",
     )
+    compared = materialize(compared, "compared-windows")
     repeated = compared.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
-    masks = compared.join(repeated, "window").groupBy("seed", "stretch").agg(F.bit_or("bit").alias("mask"))
+    masks = compared.join(materialize(repeated, "repeated-windows"), "window").groupBy("seed", "stretch").agg(F.bit_or("bit").alias("mask"))
+    masks = materialize(masks, "repeated-stretches")
     spans = shared.where("whole").select("doc", "part", "span", F.lit(-1).cast("long").alias("mask"))
     spans = spans.unionByName(differing.join(masks, ["seed", "stretch"]).select("doc", "part", "span", "mask"))
     covers = spans.groupBy("doc", "part").agg(F.collect_list(F.struct("span", "mask")).alias("covers"))
