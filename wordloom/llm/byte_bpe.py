@@ -87,37 +87,42 @@ class ByteBPE:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge neighbours in the order of their joint rank, leftmost first among equals."""
-        rank_of, n = self.ranks.get, len(piece)
-        parts: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        """Merge neighbours in the order of their joint rank, leftmost first among equals.
+
+        A part is known by its first byte; `after` and `before` link it to its neighbours.
+        A heap entry holds rank, first byte and end of a pair in one number.
+        """
+        rank_of, push, pop, n = self.ranks.get, heapq.heappush, heapq.heappop, len(piece)
+        bits = (n + 1).bit_length()
+        low = (1 << bits) - 1
+        after, before = list(range(1, n + 2)), list(range(-1, n))
         heap = []
         for i in range(n - 1):
-            rank = rank_of(piece[i : i + 2])
-            if rank is not None:
-                heap.append((rank, i, 2))
+            if (rank := rank_of(piece[i : i + 2])) is not None:
+                heap.append((rank << bits | i) << bits | i + 2)
         heapq.heapify(heap)
         while heap:
-            _, left, size = heapq.heappop(heap)
+            entry = pop(heap)
+            end, left = entry & low, entry >> bits & low
             right = after[left]
-            one = parts[left]
-            # An entry is stale if either part has been merged since: sizes only grow.
-            if one is None or right >= n or len(one) + len(parts[right]) != size:
+            # Parts only grow, so a pair that still ends at the same byte is the same pair.
+            if right >= n or after[right] != end:
                 continue
-            parts[left], parts[right] = one + parts[right], None
-            one, right = parts[left], after[right]
-            after[left] = right
-            if right < n:
-                before[right] = left
-                rank = rank_of(one + parts[right])
-                if rank is not None:
-                    heapq.heappush(heap, (rank, left, size + len(parts[right])))
+            after[left], after[right] = end, n + 1
+            if end < n:
+                before[end] = left
+                stop = after[end]
+                if (rank := rank_of(piece[left:stop])) is not None:
+                    push(heap, (rank << bits | left) << bits | stop)
             left = before[left]
-            if left >= 0:
-                rank = rank_of(parts[left] + one)
-                if rank is not None:
-                    heapq.heappush(heap, (rank, left, size + len(parts[left])))
-        return tuple([self.ranks[part] for part in parts if part is not None])
+            if left >= 0 and (rank := rank_of(piece[left:end])) is not None:
+                push(heap, (rank << bits | left) << bits | end)
+        ids, at = [], 0
+        while at < n:
+            stop = after[at]
+            ids.append(rank_of(piece[at:stop]))
+            at = stop
+        return tuple(ids)
 
     def piece_ids(self, piece: str) -> tuple[int, ...]:
         raw = piece.encode()

@@ -175,17 +175,18 @@ def as_expression(rules: list[Rule]) -> Column:
 
 
 def rules_from_labels(counted: DataFrame, labels: DataFrame, sample: int = 20_000, doc_id: str = "doc_id") -> list[Rule]:
-    """Learn rules from at most `sample` labelled documents, taken in the order of a hash.
+    """Learn rules from about `sample` labelled documents at most, chosen by a hash of their id.
 
     `labels` has `quality`, 0 for documents to reject.  Null labels and labels without a
     document are ignored; without any rejected document the list is empty.
     """
     judged = labels.where("quality is not null").select(F.col(doc_id).alias("labelled"), "quality")
+    share = min(1.0, sample / max(judged.count(), 1))
+    judged = judged.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (
         counted.join(judged, F.col(doc_id) == F.col("labelled"))
         .where("n_words > 0")
         .orderBy(F.xxhash64(doc_id), "n_words", "word_chars", "quality")
-        .limit(sample)
         .select("quality", *[F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()])
         .toPandas()
     )
