@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "wordloom" / "plans" / "sql"
-TABLES = ["corpus_lines", "articles", "passengers", "passenger_lists", "count_lines"]
+TABLES = ["corpus_lines", "articles", "passengers", "passenger_lists", "count_lines", "big_count_lines"]
 
 
 def norm(v):

@@ -38,7 +38,7 @@ def test_split_scope_pairs_against_python(spark, sf_mid, split_bytes):
         key = (shard, file_name)
         start = offsets.get(key, 0)
         offsets[key] = start + len((text or "").encode("utf-8")) + 1
-        split = start // split_bytes
+        split = max(start - 1, 0) // split_bytes  # a line at the very end of a split is still read with it
         kept = [t.lower() for t in _java_split(text)]
         seqs.setdefault((shard, file_name, split), []).extend(t for t in kept if KEPT.fullmatch(t))
     expected = Counter()

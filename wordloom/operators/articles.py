@@ -9,9 +9,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions import tokens as T
+from wordloom.operators.frequency import count_tokens
 from wordloom.sources.tables import distinct_by
 
 
@@ -28,7 +30,7 @@ ARTICLE_COLUMNS = [
 ]
 
 # A header line: <doc id="N" url="U" title="T"> with digits N, a URL without quotes, any title.
-HEADER_PATTERN = r'\A<doc id="([0-9]+)" url="([^"]*)" title="(.*)">\z'
+HEADER_PATTERN = r'(?s)\A<doc id="([0-9]+)" url="([^"]*)" title="(.*)">\z'
 
 # A kept token inside a lower-cased line: a whole space-delimited token of 5-25 letters
 # or 2-12 digits.  Counting these matches equals counting kept space tokens.
@@ -61,13 +63,14 @@ def merge_latest(index: DataFrame, incoming: DataFrame, key: str = "article_id",
 def doc_header_index(lines: DataFrame, articles: DataFrame, text: str = "text") -> DataFrame:
     """Parse header lines; per article id: first header's url and title, header count and
     whether the id is in the article index."""
+    # Copies of a line are dropped after the filter, so only header fields are shuffled.
     headers = lines.where(F.col(text).rlike(HEADER_PATTERN)).select(
         "line_id",
         F.regexp_extract(text, HEADER_PATTERN, 1).try_cast("long").alias("article_id"),
         F.regexp_extract(text, HEADER_PATTERN, 2).alias("url"),
         F.regexp_extract(text, HEADER_PATTERN, 3).alias("title"),
     )
-    per_id = headers.groupBy("article_id").agg(
+    per_id = distinct_by(headers, "line_id").groupBy("article_id").agg(
         F.min_by(F.struct("url", "title"), F.col("line_id")).alias("_first"),
         F.count(F.lit(1)).alias("header_lines"),
     )
@@ -89,12 +92,13 @@ def kept_tokens_in_line(text: str = "text"):
 def article_word_counts(lines: DataFrame, latest_articles: DataFrame, article: str = "article_id") -> DataFrame:
     """Per article found in the corpus: its title (latest revision), lines and kept tokens.
 
-    Lines are reduced to one count per line before aggregating per article, so an
-    article holding a large share of the corpus is summed by partial aggregation.
+    Lines, which may hold copies by ``line_id``, are reduced to one count per line before
+    anything is shuffled; an article holding a large share of the corpus is summed by
+    partial aggregation.
     """
+    counted = lines.where(F.col(article).isNotNull()).select("line_id", article, kept_tokens_in_line().alias("_kept"))
     per_article = (
-        lines.where(F.col(article).isNotNull())
-        .select(article, kept_tokens_in_line().alias("_kept"))
+        distinct_by(counted, "line_id")
         .groupBy(article)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("_kept").cast("long").alias("kept_tokens"))
     )
@@ -102,6 +106,24 @@ def article_word_counts(lines: DataFrame, latest_articles: DataFrame, article: s
     return per_article.join(titles, on=article, how="left").select(article, "title", "lines", "kept_tokens")
 
 
+def article_keywords(lines: DataFrame, latest_articles: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` kept tokens that set each article apart, by count times ln(N / articles).
+
+    ``lines`` has one row per line; N is the number of articles they belong to.
+    """
+    lines = lines.where(F.col("article_id").isNotNull())
+    counts = count_tokens(lines, T.KEPT_PATTERN, lower=True, by=["article_id"])
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("articles"))
+    total = lines.select("article_id").distinct().agg(F.count(F.lit(1)).alias("n"))
+    scored = counts.join(spread, "token").withColumn(
+        "score", F.round(F.col("count") * F.log(total.scalar() / F.col("articles")), 6)
+    )
+    best = Window.partitionBy("article_id").orderBy(F.desc("score"), "token")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    titles = latest_articles.select("article_id", "title")
+    return ranked.join(titles, "article_id", "left").select("article_id", "title", "rank", "token", "count", "articles", "score")
+
+
 def delivery_check_per_file(raw_lines: DataFrame) -> DataFrame:
     """Per file over all delivered rows: copies, distinct lines, null text, stray lines,
     export span and largest line number.  Each line is first reduced to one row."""

@@ -83,12 +83,13 @@ def split_ids(
 ) -> DataFrame:
     """Add ``split_id``: the input split of a byte-split text file in which each line starts.
 
-    A line occupies its UTF-8 bytes plus a line feed; a split holds the lines that start
-    inside its ``split_bytes`` range, as a line-record reader assigns them.
+    A line occupies its UTF-8 bytes plus a line feed.  A line-record reader reads one line
+    past the end of its split, so a line that starts exactly there belongs to the split
+    before.
     """
     sized = lines.withColumn("_bytes", F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + F.lit(1))
     offsets = prefix_sum(sized, "_bytes", order_col, file_cols, out_col="_offset", bucket_size=1 << 16)
-    return offsets.withColumn("split_id", F.floor(F.col("_offset") / F.lit(split_bytes)).cast("long")).drop(
+    return offsets.withColumn("split_id", F.floor(F.greatest(F.col("_offset") - 1, F.lit(0)) / F.lit(split_bytes)).cast("long")).drop(
         "_bytes", "_offset"
     )
 

@@ -31,7 +31,16 @@ def count_file_sort(parsed: DataFrame) -> DataFrame:
 
 def merged_run_counts(parsed: DataFrame) -> DataFrame:
     """One total per (run, key) over all part files; a total beyond 64 bits becomes null."""
-    return parsed.groupBy("run", "key").agg(F.try_sum("count").alias("count"))
+    return merged_run_totals(parsed).drop("total")
+
+
+def merged_run_totals(parsed: DataFrame) -> DataFrame:
+    """One exact ``total`` per (run, key), and ``count``, the same in 64 bits or null.
+
+    Partial sums have 38 digits, so only a final total can be too large for ``count``.
+    """
+    totals = parsed.groupBy("run", "key").agg(F.sum(F.col("count").cast("decimal(28,0)")).cast("decimal(38,0)").alias("total"))
+    return totals.withColumn("count", F.expr("try_cast(total AS bigint)"))
 
 
 def count_run_differences(merged: DataFrame) -> DataFrame:
@@ -45,9 +54,11 @@ def count_run_differences(merged: DataFrame) -> DataFrame:
         F.col("previous_run").alias("_prun"), F.col("run").alias("_next")
     )
     prev = merged.join(nxt, merged["run"] == nxt["_prun"], "inner").select(
-        F.col("_next").alias("run"), F.col("_prun").alias("previous_run"), "key", F.col("count").alias("previous_count")
+        F.col("_next").alias("run"), F.col("_prun").alias("previous_run"), "key", F.col("count").alias("previous_count"), F.lit(True).alias("_before")
     )
-    joined = cur.join(prev, on=["run", "previous_run", "key"], how="full_outer")
-    return joined.where(~F.col("count").eqNullSafe(F.col("previous_count"))).select(
+    joined = cur.withColumn("_now", F.lit(True)).join(prev, on=["run", "previous_run", "key"], how="full_outer")
+    # A total beyond 64 bits is null, so a missing side is told by its own mark.
+    changed = ~F.col("count").eqNullSafe(F.col("previous_count")) | F.col("_now").isNull() | F.col("_before").isNull()
+    return joined.where(changed).select(
         "run", "previous_run", "key", "previous_count", "count"
     )

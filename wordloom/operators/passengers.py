@@ -233,3 +233,24 @@ def survival_hypothesis_judgement(test: DataFrame, alpha: float = 0.05) -> DataF
         F.lit(float(alpha)).alias("alpha"),
         decision.alias("decision"),
     )
+
+
+def survival_rates(passengers: DataFrame, by: tuple[str, ...] = ("Pclass", "Sex", "Embarked")) -> DataFrame:
+    """Passengers, survivors and their share for every subset of the columns ``by``.
+
+    ``grouped_by`` names the columns of a row's subset ('all' for none), which tells a
+    null value from a subtotal.
+    """
+    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in by]
+    survivors = F.sum((F.col("Survived") == 1).cast("long"))
+    return (
+        passengers.cube(*by)
+        .agg(F.concat_ws(",", *named).alias("_names"), F.count(F.lit(1)).alias("passengers"), survivors.alias("survivors"))
+        .select(
+            F.when(F.col("_names") == "", "all").otherwise(F.col("_names")).alias("grouped_by"),
+            *by,
+            "passengers",
+            "survivors",
+            (F.col("survivors") / F.col("passengers")).alias("survival_rate"),
+        )
+    )

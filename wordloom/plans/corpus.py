@@ -209,11 +209,17 @@ def number_word_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     latest = A.latest_revisions(tables.articles(spark, folder))
-    return A.article_word_counts(_lines(spark, folder, extra=["article_id"]), latest)
+    return A.article_word_counts(_raw(spark, folder, extra=["article_id"]), latest)
+
+
+def article_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The words that set each article apart from the rest of the corpus."""
+    latest = A.latest_revisions(tables.articles(spark, folder))
+    return A.article_keywords(_lines(spark, folder, extra=["article_id"]), latest, k)
 
 
 def doc_header_index(spark: SparkSession, folder: str) -> DataFrame:
-    return A.doc_header_index(_lines(spark, folder), tables.articles(spark, folder))
+    return A.doc_header_index(_raw(spark, folder), tables.articles(spark, folder))
 
 
 def delivery_check_per_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _passengers(spark: SparkSession, folder: str, columns: list[str], csv: str |
 def above_mean_ages(spark: SparkSession, folder: str, out: str | None = None, csv: str | None = None) -> DataFrame:
     result = Px.above_mean(_passengers(spark, folder, ["Name", "Age"], csv))
     if out:
-        sinks.write_csv(result, out, single_file=True)
+        sinks.write_csv(result, out, single_file=True, order="LastName")
     return result
 
 
@@ -46,7 +46,7 @@ def above_mean_ages_sql(
 ) -> DataFrame:
     result = Px.above_mean_sql(spark, _passengers(spark, folder, ["Name", "Age"], csv))
     if out:
-        sinks.write_csv(result, out, single_file=True)
+        sinks.write_csv(result, out, single_file=True, order="LastName")
     return result
 
 
@@ -167,6 +167,16 @@ def merged_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     return K.merged_run_counts(K.parse_count_lines(_count_lines(spark, folder)))
 
 
+def count_run_sum_overflow(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact totals of count runs whose sums may exceed 64 bits."""
+    return K.merged_run_totals(K.parse_count_lines(tables.read_table(spark, folder, "big_count_lines")))
+
+
+def survival_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival by ticket class, sex and port, with all subtotals and the grand total."""
+    return Px.survival_rates(tables.passengers(spark, folder, ["Survived", "Pclass", "Sex", "Embarked"]))
+
+
 def count_run_differences(spark: SparkSession, folder: str) -> DataFrame:
     return K.count_run_differences(merged_run_counts(spark, folder))
 

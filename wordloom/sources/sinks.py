@@ -69,12 +69,15 @@ def round_trip_key_count(df: DataFrame, key: str, count: str, folder: str) -> Da
 
 
 def write_csv(
-    df: DataFrame, out: str, escape: str = '"', mode: str = "overwrite", single_file: bool = False
+    df: DataFrame, out: str, escape: str = '"', mode: str = "overwrite", single_file: bool = False, order: str | None = None
 ) -> None:
     """CSV with a header.  Quotes are doubled inside quoted fields (``escape='"'``); pass
-    ``escape='\\\\'`` for backslash escaping.  Leading and trailing spaces are kept."""
+    ``escape='\\\\'`` for backslash escaping.  Leading and trailing spaces are kept.
+    ``order`` sorts the rows of each file."""
     if single_file:
         df = df.repartition(1)
+    if order:
+        df = df.sortWithinPartitions(order)
     (
         df.write.mode(mode)
         .option("header", True)

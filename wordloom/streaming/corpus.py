@@ -2,10 +2,8 @@
 
 Input is a stream of corpus line rows (any micro-batch size, any file layout).  Every job
 
-* drops re-delivered copies with a watermarked de-duplication on ``(line_id,
-  exported_at)`` - copies are identical rows, so their export times agree, and state for
-  a line is released once the watermark (``delay`` behind the newest export time seen)
-  passes it;
+* drops re-delivered copies by ``line_id``, in whatever order and however late lines
+  arrive; only the hourly counts, whose windows close, put a limit on lateness;
 * keeps its progress and operator state in ``checkpoint``, so a stopped job resumes at
   the first unfinished micro-batch;
 * writes each micro-batch to a folder named after the batch id, so a batch replayed after
@@ -42,8 +40,14 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def distinct_lines(lines: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """One row per line_id however often it is delivered, with bounded state."""
+def distinct_lines(lines: DataFrame, delay: str | None = None) -> DataFrame:
+    """One row per line_id however often it is delivered.
+
+    Without a ``delay`` every id is remembered and no line is too late.  With one, ids are
+    forgotten, and late lines dropped, once they lie that far behind the newest export.
+    """
+    if delay is None:
+        return lines.dropDuplicates(["line_id"])
     return lines.withWatermark("exported_at", delay).dropDuplicates(["line_id", "exported_at"])
 
 
@@ -189,30 +193,38 @@ def _emit_completed(spark: SparkSession, state: str, out: str, min_count: int, f
     once a later shard has started (or the input is exhausted).  ``state/through`` keeps a
     snapshot of the totals through each emitted shard, so an emission adds one shard's
     counts to the previous snapshot instead of re-reading all earlier shards.
+    ``state/included`` holds how many words of a shard its emission has counted; if more
+    have arrived since, that shard and all after it are emitted again.
     """
     counts_root = f"{state}/counts"
     if not snapshots.versions(spark, counts_root, prefix="batch="):
         return
     counts = snapshots.read_batches(spark, counts_root)
     # One row per shard folder reaches the driver.
-    shards = sorted(r[0] for r in counts.select("shard").distinct().collect())
+    arrived = {r[0]: r[1] for r in counts.groupBy("shard").agg(F.sum("count")).collect()}
+    shards = sorted(arrived)
     ready = shards if final else shards[:-1]
+    reopened = False
     for number, shard in enumerate(ready, start=1):
         target = f"{out}/through_shard={shard}"
-        if snapshots.complete(spark, target):
-            continue
+        included = f"{state}/included/shard={shard}"
+        if not reopened and snapshots.complete(spark, target) and snapshots.complete(spark, included):
+            if spark.read.parquet(included).first()[0] == arrived[shard]:
+                continue
+        reopened = True
         previous = snapshots.latest_snapshot(spark, f"{state}/through", before=number)
         base = spark.read.parquet(previous[0]) if previous else None
         add = counts.where(F.col("shard") == shard).groupBy("token").agg(F.sum("count").cast("long").alias("count"))
         snapshot = snapshots.snapshot_folder(f"{state}/through", number)
         merge_totals(base, add, ["token"]).write.mode("overwrite").parquet(snapshot)
         spark.read.parquet(snapshot).where(F.col("count") >= min_count).write.mode("overwrite").parquet(target)
+        spark.range(1).select(F.lit(arrived[shard]).alias("words")).write.mode("overwrite").parquet(included)
 
 
 def run_cumulative_frequent_words(
     lines: DataFrame, checkpoint: str, state: str, out: str, min_count: int = 1000
 ) -> DataFrame:
-    """Shards arrive in name order, each complete before the next begins.
+    """Shards usually arrive in name order; one that goes on later is emitted again.
 
     Each micro-batch stores its word counts per shard; when a later shard appears, the
     earlier shards are complete and their prefix totals are emitted as
