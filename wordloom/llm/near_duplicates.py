@@ -11,7 +11,8 @@ Documents with equal shingle sets are one class from the start.  Under a key, cl
 not paired with each other but with a few of their most central members, so the work is
 linear in the size of a group; what is linked that way is joined into components, and
 only pairs across components are looked at again.  Every link is confirmed on the full
-shingle sets.
+shingle sets.  The price is that two classes which resemble only each other, inside a very
+large group of looser relatives, can stay unlinked; more `pivots` make that rarer.
 """
 
 from __future__ import annotations
