@@ -25,12 +25,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the base limits or the rules learned from `labels` reject.
+    """Drop the documents that the base limits or the rules learned from `labels` reject, toxic ones included.
 
     Null and empty texts go, as they have no words.  Repeated rows share their fate.
     """
-    _, rules = learned_rules(docs, _table(spark, folder, "labels"))
-    return judge_quality(count_texts(docs), rules).where("kept").select(*docs.columns)
+    stems, rules = learned_rules(docs, _table(spark, folder, "labels"))
+    # The counts must not take the place of columns that happen to have their names.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    kept = judge_quality(count_texts(docs.select("text", others.alias("others")), stems), rules).where("kept")
+    return kept.select([F.col(c if c == "text" else f"others.`{c}`").alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from wordloom.llm.quality_rules import as_expression, count_texts, document_quality, judge_quality, learn_rules, learned_rules
+from wordloom.llm.quality_rules import as_expression, count_texts, document_quality, judge_quality, learn_rules, learned_rules, toxic_stems
 
 
 def directly(text):
@@ -51,8 +51,9 @@ def test_rules_find_a_conjunction(spark):
 def test_labels_are_optional(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, None), (None, "b")], "doc_id long, text string")
     labels = spark.createDataFrame([(9, 0), (1, None)], "doc_id long, quality int")
-    counted, rules = learned_rules(docs, labels)
-    assert rules == [] and {r.doc_id: r.kept for r in judge_quality(counted, rules).collect()} == {1: True, 2: False, None: False}
+    stems, rules = learned_rules(docs, labels)
+    assert (stems, rules) == ([], [])
+    assert {r.doc_id: r.kept for r in judge_quality(count_texts(docs), rules).collect()} == {1: True, 2: False, None: False}
 
 
 def test_whole_documents(spark, sf_mid):
@@ -64,10 +65,23 @@ def test_whole_documents(spark, sf_mid):
         assert not (r.base_failed and r.kept)
 
 
+def test_toxic_stems(spark):
+    # Made-up words: "grumb..." marks toxic texts, "plain" occurs in both kinds.
+    rows = [(f"Plain GRUMB{end} é{i}" if i % 2 else f"plain grum {i}", i % 2 == 1) for i in range(40) for end in ("le", "ling")]
+    labelled = spark.createDataFrame([*rows, (None, True), ("", False)], "text string, toxic boolean")
+    stems = toxic_stems(labelled)
+    assert stems == ["grumbl"]
+    texts = spark.createDataFrame([("Grumble, grumbler! ungrumble",), (None,), ("grumb",)], "text string")
+    assert [r.n_marked_words for r in count_texts(texts, stems).collect()] == [2, 0, 0]
+
+
 def test_held_out_labels(spark):
-    """Rules learned from half of the labels keep good documents of the other half and reject bad ones."""
+    """Rules learned from part of the labels keep clean documents of the others and reject poor and toxic ones."""
     docs, labels = (spark.read.parquet(os.path.join(data_root(), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    judged = judge_quality(*learned_rules(docs, labels.where(half))).join(labels.where(~half), "doc_id").where("not base_failed")
-    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    stems, rules = learned_rules(docs, labels.where(~held_out))
+    judged = judge_quality(count_texts(docs, stems), rules).join(labels.where(held_out), "doc_id").where("not base_failed")
+    shares = judged.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    kept = {(r.quality, r.toxic): r.kept for r in shares}
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05
+    assert kept[1, 1] < 0.15  # stems of the rarer languages have few labelled texts at this size

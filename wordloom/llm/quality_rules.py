@@ -5,6 +5,9 @@ rule is a conjunction of thresholds on text statistics that rejects what it cove
 rule is grown condition by condition on one part of the labelled rows, pruned on the
 other, and accepted only if it is precise enough there; what it covers is set aside
 before the next.  The list becomes one ordered Spark conditional expression.
+
+One statistic is learned as well: how many words of a text begin with a stem that, among
+the labelled documents, occurs in toxic ones almost alone.
 """
 
 from __future__ import annotations
@@ -37,7 +40,9 @@ MEASURES = {
     "capitals": "n_capitals / word_chars",
     "digits": "n_digits / word_chars",
     "bare_words": "n_bare_words / n_words",
+    "marked_words": "n_marked_words",
 }
+STEM_LETTERS = range(4, 9)
 
 
 def _flags(chars: str) -> np.ndarray:
@@ -174,38 +179,73 @@ def as_expression(rules: list[Rule]) -> Column:
     return reduce(lambda list_, test: list_.when(test, False), tests[1:], F.when(tests[0], False)).otherwise(True)
 
 
-def rules_from_labels(counted: DataFrame, labels: DataFrame, sample: int = 20_000, doc_id: str = "doc_id") -> list[Rule]:
-    """Learn rules from about `sample` labelled documents at most, chosen by a hash of their id.
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+    """The texts of about `sample` labelled documents at most, chosen by a hash of their id.
 
-    `labels` has `quality`, 0 for documents to reject.  Null labels and labels without a
-    document are ignored; without any rejected document the list is empty.
+    `labels` has `quality`, 0 for documents to reject, and may have `toxic`, 1 for
+    documents to reject.  Rows without a quality label or without a document are ignored.
     """
-    judged = labels.where("quality is not null").select(F.col(doc_id).alias("labelled"), "quality")
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    judged = labels.where("quality is not null").select("doc_id", (F.col("quality") == 0).alias("poor"), toxic.alias("toxic"))
     share = min(1.0, sample / max(judged.count(), 1))
-    judged = judged.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = (
-        counted.join(judged, F.col(doc_id) == F.col("labelled"))
-        .where("n_words > 0")
-        .orderBy(F.xxhash64(doc_id), "n_words", "word_chars", "quality")
-        .select("quality", *[F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()])
-        .toPandas()
+    judged = judged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return materialize(docs.select("doc_id", "text").join(judged, "doc_id"), "labelled-texts")
+
+
+def toxic_stems(labelled: DataFrame, precision: float = 0.95, least: int = 5, least_share: float = 0.01) -> list[str]:
+    """Word beginnings that mark toxic texts, the most frequent first.
+
+    A stem needs `least` toxic texts and `least_share` of all of them, and at most
+    `1 - precision` of the texts it occurs in may be harmless.  Of stems that begin with
+    one another the most frequent is taken, and of equally frequent ones the longest.
+    """
+    found = [F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}})\p{{L}}{{{n}}}"), F.lit(0)) for n in STEM_LETTERS]
+    needed = max(least, least_share * labelled.where("toxic").count())
+    counts = (
+        labelled.select("toxic", F.explode(F.array_distinct(F.concat(*found))).alias("stem"))
+        .groupBy("stem")
+        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
+        .where((F.col("toxic") >= needed) & (F.col("toxic") >= precision * F.col("texts")))
+        .orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem")
     )
-    return learn_rules({name: rows[name].to_numpy() for name in MEASURES}, (rows["quality"] == 0).to_numpy())
+    stems: list[str] = []
+    for row in counts.select("stem").collect():
+        if not any(row.stem.startswith(s) or s.startswith(row.stem) for s in stems):
+            stems.append(row.stem)
+    return stems
 
 
-def count_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the text counts to every row.
+def count_texts(docs: DataFrame, stems: list[str] = (), text: str = "text") -> DataFrame:
+    """Add the text counts to every row, `n_marked_words` being words that begin with a stem.
 
     A null text has no words.  Input columns named like the counts are replaced; all
     others pass unchanged.
     """
-    return add_columns(docs, text_counts, COUNTS, text)
+    marked = F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(stems)})")) if stems else F.lit(0)
+    return add_columns(docs.withColumn("n_marked_words", F.coalesce(marked, F.lit(0))), text_counts, COUNTS, text)
+
 
+def learned_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> tuple[list[str], list[Rule]]:
+    """Learn toxic stems and rejecting rules from a bounded sample of the labelled documents.
 
-def learned_rules(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[Rule]]:
-    """The counts of every document, without its text, and the rules learned from them."""
-    counted = materialize(count_texts(docs.select("doc_id", "text")).drop("text"), "text-counts")
-    return counted, rules_from_labels(counted, labels)
+    Rules against toxic texts look at marked words alone, as the other statistics tell
+    nothing about them but their language.  Their thresholds come from a third of the
+    sample that had no part in choosing the stems.  Rules against poor texts follow in the
+    list.  Without documents labelled toxic or poor the list is empty.
+    """
+    labelled = labelled_texts(docs, labels, sample).withColumn("unseen", F.pmod(F.xxhash64("doc_id", F.lit("stems")), F.lit(3)) == 0)
+    stems = toxic_stems(labelled.where("not unseen"))
+    rows = (
+        count_texts(labelled, stems)
+        .where("n_words > 0")
+        .orderBy(F.xxhash64("doc_id"), "n_words", "word_chars", "poor", "toxic")
+        .select("poor", "toxic", "unseen", *[F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()])
+        .toPandas()
+    )
+    poor, toxic, unseen = (rows[flag].to_numpy(dtype=bool) for flag in ("poor", "toxic", "unseen"))
+    table = {name: rows[name].to_numpy() for name in MEASURES}
+    marked = {"marked_words": table.pop("marked_words")[unseen]}
+    return stems, learn_rules(marked, toxic[unseen]) + learn_rules(table, poor)
 
 
 def judge_quality(counted: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -222,4 +262,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     read = lambda name: spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(*learned_rules(read("documents"), read("labels"))).select("doc_id", *counts, "base_failed", "kept")
+    docs = read("documents").select("doc_id", "text")
+    stems, rules = learned_rules(docs, read("labels"))
+    return judge_quality(count_texts(docs, stems), rules).select("doc_id", *counts, "base_failed", "kept")
