@@ -254,3 +254,21 @@ def survival_rates(passengers: DataFrame, by: tuple[str, ...] = ("Pclass", "Sex"
             (F.col("survivors") / F.col("passengers")).alias("survival_rate"),
         )
     )
+
+
+def age_report(people: DataFrame, fill: float = 23.0) -> DataFrame:
+    """One row with every figure about ages: means, survivors' means and who is above them.
+
+    ``people`` is read more than once and should be a stored table.
+    """
+    ages = people.agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.avg("Age").alias("mean_age"),
+        imputed_mean("Age", fill).alias("imputed_mean_age"),
+        F.avg(F.when(F.col("Survived") == 1, F.col("Age"))).alias("avg_age_survivors"),
+        F.avg(F.when(F.col("Survived") == 0, F.col("Age"))).alias("avg_age_non_survivors"),
+    )
+    above = people.where(F.col("Age") > people.agg(imputed_mean("Age", fill)).scalar())
+    return ages.withColumn("above_mean", above_mean(people).agg(F.count(F.lit(1))).scalar()).withColumn(
+        "above_imputed_mean", above.agg(F.count(F.lit(1))).scalar()
+    )

@@ -64,3 +64,14 @@ def split_sides(lists: DataFrame, source: str = "source") -> tuple[DataFrame, Da
     a = lists.where(F.col(source) == "A").drop(source)
     b = lists.where(F.col(source) == "B").drop(source)
     return a, b
+
+
+def row_count_differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that do not occur equally often in ``a`` and ``b``, with how often they do.
+
+    Both sides have the same columns; nulls equal nulls.  Rows are counted before the
+    shuffle, so one that is repeated very often is no burden.
+    """
+    tagged = a.withColumn("_a", F.lit(1)).unionByName(b.withColumn("_a", F.lit(0)))
+    counts = tagged.groupBy(*a.columns).agg(F.sum("_a").alias("a_rows"), F.sum(1 - F.col("_a")).alias("b_rows"))
+    return counts.where(F.col("a_rows") != F.col("b_rows"))

@@ -8,7 +8,7 @@ return the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from wordloom.operators import articles as A
 from wordloom.operators import cooccurrence as C
 from wordloom.operators import frequency as Fq
 from wordloom.operators import sketches as S
-from wordloom.sources import sinks
-from wordloom.sources import tables
+from wordloom.session import materialize, work_folder
+from wordloom.sources import sinks, tables, text_files
 
 FILE = ["shard", "file_name"]
 
@@ -50,6 +50,23 @@ def token_pair_counts(spark: SparkSession, folder: str, out: str | None = None)
     return result
 
 
+def text_folder_counts(spark: SparkSession, folders: Sequence[str] | str, out: str | None = None) -> DataFrame:
+    """Count kept tokens and pairs of consecutive ones over one or more folders of text files.
+
+    Returns ``kind`` (token or pair), ``item`` (the token, or ``first:second``) and
+    ``count``, and writes ``item<TAB>count`` lines to ``out`` or a fresh work folder.  Pairs
+    run on across lines, files and folders, in the order of the files' paths.
+    """
+    lines = text_files.read_ordered_lines(spark, folders)
+    tokens = Fq.token_counts(lines).select(F.lit("token").alias("kind"), F.col("token").alias("item"), "count")
+    pairs = C.token_pair_counts(lines).select(
+        F.lit("pair").alias("kind"), C.T.pair_key("first_token", "second_token").alias("item"), "count"
+    )
+    result = materialize(tokens.unionByName(pairs), "text-folder-counts")
+    sinks.write_key_count(result, "item", "count", out or work_folder(spark, "text-folder-count-lines"))
+    return result
+
+
 def token_pair_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return C.token_pair_counts(_raw(spark, folder, extra=FILE), scope_cols=FILE)
 

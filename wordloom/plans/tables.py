@@ -133,6 +133,30 @@ def passenger_list_value_differences(spark: SparkSession, folder: str, out: str
     return result
 
 
+def csv_folder_differences(spark: SparkSession, a: str, b: str, out: str | None = None) -> DataFrame:
+    """Rows (LastName, Age) that two folders of CSV files do not hold equally often.
+
+    Columns are matched by the names in the headers.  An empty name counts as null.  The
+    differences are also written as CSV to ``out`` or a fresh work folder.
+    """
+    sides = []
+    for path in (a, b):
+        rows = csv_tables.read_csv(spark, path, infer=False)
+        R.require_column(rows, "LastName", path)
+        sides.append(rows.select(F.nullif("LastName", F.lit("")).alias("LastName"), F.col("Age").cast("double").alias("Age")))
+    result = materialize(R.row_count_differences(*sides), "csv-differences")
+    sinks.write_csv(result, _out(spark, out, "csv-differences-csv"))
+    return result
+
+
+def passenger_age_report(spark: SparkSession, csv: str) -> DataFrame:
+    """Every age figure of a passenger CSV in one row; prints the survivors' and others' means."""
+    people = _passengers(spark, "", ["Name", "Age", "Survived"], csv)
+    report = materialize(Px.age_report(materialize(people, "passengers")), "age-report")
+    Px.print_survivor_age_means(report)
+    return report
+
+
 # --- count runs -----------------------------------------------------------------------
 
 

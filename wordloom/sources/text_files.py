@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordloom.operators.ranking import with_position
 from wordloom.operators.sequence import prefix_sum
 
 LINE_SEP = "\n"
@@ -49,8 +51,9 @@ def write_corpus_files(lines: DataFrame, out: str, text: str = "text") -> list[s
     written = []
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/shard=*/file_name=*/part-*")) or []:
         part = status.getPath()
-        file_name = part.getParent().getName().split("=", 1)[1]
-        shard = part.getParent().getParent().getName().split("=", 1)[1]
+        # Partition folders escape characters such as ":" and "%" in their names.
+        file_name = unquote(part.getParent().getName().split("=", 1)[1])
+        shard = unquote(part.getParent().getParent().getName().split("=", 1)[1])
         target = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/{shard}/{file_name}")
         fs.mkdirs(target.getParent())
         if not fs.rename(part, target):
@@ -60,6 +63,11 @@ def write_corpus_files(lines: DataFrame, out: str, text: str = "text") -> list[s
     return written
 
 
+def _number_in_split(scanned: DataFrame) -> DataFrame:
+    seq = scanned.withColumn("_seq", F.monotonically_increasing_id())
+    return seq.withColumn("_local", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_seq")))
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """``(shard, file_name, line_no, text)`` from scanned rows ``(_path, _block, text)``.
 
@@ -67,9 +75,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     scan order is the line order.  A split is at most one input block, so the window over
     a split stays bounded.
     """
-    seq = scanned.withColumn("_seq", F.monotonically_increasing_id())
-    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
-    numbered = seq.withColumn("_local", F.row_number().over(in_split))
+    numbered = _number_in_split(scanned)
     splits = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
     splits = prefix_sum(splits, "_n", "_block", ["_path"], out_col="_before", bucket_size=1 << 40)
     out = numbered.join(splits.select("_path", "_block", "_before"), on=["_path", "_block"], how="inner")
@@ -81,21 +87,34 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    raw = spark.read.option("lineSep", LINE_SEP).text(paths if isinstance(paths, str) else list(paths))
+    # File paths come URL-encoded, except for plus signs, which decoding would turn into spaces.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return raw.select(path.alias("_path"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("text"))
+
+
 def read_corpus_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Read shard folders written by :func:`write_corpus_files` as ordered lines.
 
     ``paths`` may name several shard folders.  Returns ``(shard, file_name, line_no, text)``
     with 1-based line numbers per file; shard and file name come from the path.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = spark.read.option("lineSep", LINE_SEP).text(list(paths))
-    scanned = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value").alias("text"),
-    )
-    return number_lines(scanned)
+    return number_lines(_scan(spark, paths))
+
+
+def read_ordered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """``(line_id, text)`` of all text files in one folder or several, numbered from 1.
+
+    Lines are in the order of their files' paths, then of their place in the file, so jobs
+    that need the corpus order can run on folders of text.  Only one row per input split
+    is sorted; the text itself is shuffled by split.
+    """
+    scanned = _scan(spark, paths)
+    splits = scanned.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = prefix_sum(with_position(splits, [F.asc("_path"), F.asc("_block")]), "_n", "position", out_col="_before")
+    lines = _number_in_split(scanned).join(splits.select("_path", "_block", "_before"), on=["_path", "_block"])
+    return lines.select((F.col("_before") + F.col("_local")).alias("line_id"), "text")
 
 
 def shard_folders(root: str, shards: Sequence[str]) -> list[str]:
