@@ -65,6 +65,22 @@ def test_matches_all_pairs(spark):
     assert result(near_duplicates(docs)) == directly(rows)
 
 
+def test_pairs_among_many_looser_relatives(spark, monkeypatch):
+    """Made-up pages with one long boilerplate; only the two copies of a page belong together."""
+    rng = random.Random(5)
+    draw = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    boilerplate, rows = draw(200), []
+    for page in range(150):
+        own = draw(9)
+        rows += [(i, " ".join(boilerplate + own + draw(33))) for i in (page, 1000 + page)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = directly(rows)
+    assert sum(kept for _, _, kept in expected.values()) == 150
+    assert result(near_duplicates(docs)) == expected
+    monkeypatch.setattr("wordloom.llm.near_duplicates.BLOCK_TEXTS", 40)
+    assert result(near_duplicates(docs)) == expected
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None)], "doc_id long, text string")
     got = sorted(map(tuple, near_duplicates(docs).collect()), key=str)

@@ -8,16 +8,16 @@ default settings two documents of similarity 0.75 miss each other with a chance
 two in a hundred thousand.
 
 Documents with equal shingle sets are one class from the start.  Under a key, classes are
-not paired with each other but with a few of their most central members, so the work is
-linear in the size of a group; what is linked that way is joined into components, and
-only pairs across components are looked at again.  Every link is confirmed on the full
-shingle sets.  The price is that two classes which resemble only each other, inside a very
-large group of looser relatives, can stay unlinked; more `pivots` make that rarer.
+first compared with a few of their most central members only, and what is linked that way
+is joined into components; this settles most groups in work linear in their size.  Where
+a key still joins several components, all pairs between them are compared, in blocks of
+bounded size.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +31,7 @@ from wordloom.llm.words import Words, mixed, split_words
 from wordloom.session import materialize
 
 SHINGLE_WORDS = 5
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_500, 1_000_000  # what one side of a comparison holds at most, on average
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -111,6 +112,68 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float, size: int)
     return map_texts(joined, linked, joined.select("u", "v").schema, "text_u")
 
 
+def _links_between(keys: np.ndarray, key: int, hashes: np.ndarray, bounds: np.ndarray, label: np.ndarray, second: int) -> Iterator[tuple[int, int, int]]:
+    """Pairs of texts in different components, with the number of shingles they share.
+
+    The first side ends at `second`, where the other begins; at 0 all texts are paired with
+    each other.  Pairs that share an earlier key are left to that one.  The caller may
+    change `label` as it links components.
+    """
+    _, ids = np.unique(hashes, return_inverse=True)
+    marked = np.zeros(len(hashes), dtype=bool)
+    for u in range(second or len(label)):
+        start = second or u + 1
+        others = start + np.flatnonzero(label[start:] != label[u])
+        equal = keys[others] == keys[u]
+        others = others[equal.any(axis=1) & (keys[u, equal.argmax(axis=1)] == key)]
+        if len(others):
+            own = ids[bounds[u] : bounds[u + 1]]
+            marked[own] = True
+            common = np.add.reduceat(marked[ids[bounds[start] :]], bounds[start:-1] - bounds[start], dtype=np.int64)
+            marked[own] = False
+            for v in others.tolist():
+                if label[v] != label[u]:
+                    yield u, v, int(common[v - start])
+
+
+def _links_across(groups: DataFrame, shingles: DataFrame, id_type: str, similarity: float, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (`u`, `v`) between components that meet under a key.
+
+    `groups` has `key`, `node` and `root`, `shingles` the sorted set of every node and its
+    size `n`.  A group is cut into blocks, and each two blocks are compared in a task of
+    their own; of the links found there, those that join components are returned.
+    """
+    sizes = groups.join(shingles.select("node", "n"), "node").groupBy("key")
+    blocks = sizes.agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    sides = (
+        groups.join(blocks, "key")
+        .withColumn("block", block)
+        .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "node", "root")
+        .join(shingles.select("node", "shingles"), "node")
+    )
+
+    def linked(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        key, one, other = (part.as_py() for part in group)
+        table = table.sort_by("block")
+        sets = table["shingles"].to_pylist()
+        bounds = np.concatenate([[0], np.cumsum([len(s) // 8 for s in sets])])
+        hashes, n = np.frombuffer(b"".join(sets), dtype=np.uint64), np.diff(bounds)
+        label = table["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        second = int((table["block"].to_numpy() == one).sum()) if one != other else 0
+        found = []
+        if one == other or 0 < second < len(sets):
+            for u, v, common in _links_between(keys_of(hashes, bounds), key, hashes, bounds, label, second):
+                if common >= similarity * (n[u] + n[v] - common):
+                    found.append((u, v))
+                    label[label == label[v]] = label[u]
+        u, v = (pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1))
+        return pa.table({"u": table["node"].take(u), "v": table["node"].take(v)})
+
+    return sides.groupBy("key", "one", "other").applyInArrow(linked, f"u {id_type}, v {id_type}")
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: float = 0.75,
@@ -157,11 +220,12 @@ def near_duplicates(
     groups = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(keys.join(groups, "key"), "signature-keys")
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    chosen = (
+    chosen = materialize(
         members.join(central, "node")
         .groupBy("key", F.pmod(F.xxhash64("key", "node"), F.lit(pivots)).alias("part"))
         .agg(F.max(F.struct("weight", "node")).alias("top"))
-        .select("key", F.col("top.node").alias("pivot"), F.col("top.weight").alias("weight"))
+        .select("key", F.col("top.node").alias("pivot"), F.col("top.weight").alias("weight")),
+        "signature-pivots",
     )
     pairs = materialize(
         members.join(chosen, "key")
@@ -184,6 +248,24 @@ def near_duplicates(
     )
     more = _confirmed(apart, texts, similarity, shingle_words)
     links = first.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more)
+    roots = connected_components(links)
+
+    # Pivots have been compared with their whole group.
+    others = members.join(chosen.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti").select("key", "node")
+    others = others.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    several = others.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
+    unsettled = materialize(others.join(several, "key"), "unsettled-groups")
+
+    def shingled(piece: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, bounds = shingle_sets(split_words(piece.column(1), lower=True), shingle_words)
+        sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        return pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(bounds)), pa.array(sets, pa.binary())], names=["node", "n", "shingles"])
+
+    unsettled_texts = texts.join(unsettled.select("node").distinct(), "node", "left_semi").distinct().select("node", "text")
+    shingles = materialize(map_texts(unsettled_texts, shingled, f"node {id_type}, n long, shingles binary").where("n > 0"), "unsettled-shingles")
+    keys_of = lambda hashes, bounds: _keys(_signatures(hashes, bounds, values), chunks, distance)
+    across = _links_across(unsettled, shingles, id_type, similarity, keys_of)
+    links = roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(across)
     roots = connected_components(links).withColumnRenamed("root", "component_id")
     labelled = classes.select(*same, "node").join(roots, "node", "left").select(*same, F.coalesce("component_id", "node").alias("component_id"))
     found = sets.drop("signature").join(labelled, same, "left").select(
