@@ -22,6 +22,17 @@ def test_structure():
     assert content(deep) == "deep\n\nend" and len(match(deep, deep)) == 2
 
 
+def test_names_of_the_whole_page_do_not_drop_it():
+    article = "<article class='post comments-open'><p>a</p><div class=comments><article><p>no</article></div><article class=comment>no</article></article>"
+    for page in (
+        f"<html class='cookies'><body class='no-sidebar'>{article}<div class=sidebar><article>no</article></div>",
+        f"<body><div class='with sidebar'><main id=share>{article}</main><div class=share>no</div></div>",
+        f"<main><div class='nav-below'>{article}</div></main>",
+        "<html class='cookies'><body class='no-sidebar'><p>a</p><div class=sidebar>no</div>",
+    ):
+        assert text_of(page) == "a"
+
+
 def test_tree_matching_keeps_order():
     one, other = parse("<div><p>a<p>b</div><ul><li>c</ul>"), parse("<div><p>x</div><p>new</p><ul><li>y<li>z</ul>")
     pairs = [(a.text, b.text) for a, b in match(one, other)]

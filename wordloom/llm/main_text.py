@@ -37,6 +37,7 @@ ASIDE_NAMES = re.compile(
     r"menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
 MAIN = frozenset(("article", "main"))
+WHOLE = MAIN | {"html", "body"}  # their class names tell of the page, not of a part to leave out
 REFERENCES = 2
 SURE_PAGES, SURE_SHARE = 8, 0.9
 BROADCAST_BYTES = 32_000_000
@@ -46,10 +47,11 @@ DEEPEST = 100  # elements nested deeper are read as part of the one at this dept
 class Block:
     """An element with its child blocks, or, with tag #text, a piece of text."""
 
-    __slots__ = ("tag", "children", "text", "aside", "main", "links")
+    __slots__ = ("tag", "children", "text", "aside", "main", "links", "named")
 
     def __init__(self, tag: str, aside: bool, main: bool, text: str = "", links: bool = False) -> None:
         self.tag, self.aside, self.main, self.text, self.links = tag, aside, main, text, links
+        self.named = False
         self.children: list[Block] = []
 
     def texts(self) -> Iterator[Block]:
@@ -61,11 +63,31 @@ class Block:
             stack += reversed(block.children)
 
 
+def _leave_out_named(root: Block, around: dict[str, list[list[Block]]]) -> None:
+    """Set aside what stands in blocks with telling names.
+
+    `around` has the named blocks around each article and main element.  If none of these
+    is free, the blocks around the first hold the page's content, whatever they are called.
+    """
+    hearts = around["article"] or around["main"]
+    if hearts and all(hearts):
+        for block in hearts[0]:
+            block.named = False
+    stack = [root]
+    while stack:
+        block = stack.pop()
+        block.aside |= block.named
+        for child in block.children:
+            child.aside |= block.aside
+        stack += block.children
+
+
 def parse(page: str | None) -> Block:
     """The tree of blocks of a page; text inside a block has single spaces and no markup."""
     root = Block("#root", False, False)
     stack, parts, linked, plain, in_link, at, deeper = [root], [], 0, 0, False, 0, 0
     page = page or ""
+    any_named, around = False, {tag: [] for tag in MAIN}
 
     def flush() -> None:
         nonlocal linked, plain
@@ -106,13 +128,21 @@ def parse(page: str | None) -> Block:
             if stack[-1].tag == "p" or (stack[-1].tag == tag and tag in ("li", "dd", "dt", "tr", "td", "th")):
                 stack.pop()
             top = stack[-1]
-            apart = top.aside or tag in ASIDE or bool(found[4] and ASIDE_NAMES.search(found[4])) or (tag == "header" and not top.main)
+            apart = top.aside or tag in ASIDE or (tag == "header" and not top.main)
             block = Block(tag, apart, top.main or tag in MAIN)
+            # An article inside another is a comment or the like.
+            if found[4] and (tag not in WHOLE or (tag == "article" and any(b.tag == tag for b in stack))):
+                block.named = bool(ASIDE_NAMES.search(found[4]))
+                any_named |= block.named
+            if tag in MAIN and not apart:
+                around[tag].append([b for b in (*stack, block) if b.named])
             top.children.append(block)
             if tag != "hr":
                 stack.append(block)
     take(page[at:])
     flush()
+    if any_named:
+        _leave_out_named(root, around)
     return root
 
 
