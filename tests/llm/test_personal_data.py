@@ -45,6 +45,8 @@ def test_context_and_checksum_decide_loose_shapes():
     assert kinds("IBAN GB82 WEST 1234 5698 7654 32") == ["account"] and kinds("IBAN GB82 WEST 1234 5698 7654 33") == []
     assert kinds("my SSN is 078-05-1120") == ["identity"] and kinds("part 078-05-1120") == []
     assert kinds("call 020 7946 0958") == ["national_phone"] and kinds("lot 020 7946 0958") == []
+    assert redact("Call 020 7946 0958. Or call 020 7946 0959- now") == "Call <NATIONAL_PHONE>. Or call <NATIONAL_PHONE>- now"
+    assert kinds("call 020 7946 0958.5") == kinds("call 020 7946 0958-5") == []
 
 
 def test_redaction(spark):
