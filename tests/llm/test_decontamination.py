@@ -16,12 +16,21 @@ def found(spark, texts, items=((7, ITEM),)):
 
 def test_templates(spark):
     other = ITEM.replace("40", "55").replace("Anna", "Bert").replace("12 km", "9 miles")
-    mixed = ITEM.replace("40", "55", 1)  # one value of the question became two
+    mixed = ITEM.replace("40", "55", 1)  # one value of the question became two, but the 20 words after it are verbatim
     texts = [ITEM, f"So: {other} Yes.", mixed, "nothing of the kind is in here at all, not even a word of it", None, "", ITEM[:40]]
-    assert found(spark, texts) == {0: 0, 1: 6}
+    assert found(spark, texts) == {0: 0, 1: 6, 2: 1}
     assert found(spark, ["x", None], [(1, None), (2, "short"), (None, "")]) == {}
 
 
+def test_values_decide_per_stretch(spark):
+    item = "They put 5 red and 3 blue balls in a bag, take 5 balls out, add 3 new ones and count 5 again."
+    merged = item.replace("5", "4").replace("3", "4")  # two values of the question became one
+    assert found(spark, [merged], [(1, item)]) == {0: 5}
+    same = item.replace("3", "5")  # one value five times, which becomes five values
+    mixed = "They put 1 red and 2 blue balls in a bag, take 3 balls out, add 4 new ones and count 6 again."
+    assert found(spark, [mixed, same], [(1, same)]) == {1: 0}
+
+
 def test_whole_documents(spark, sf_mid):
     read = lambda t, i: {r[i]: re.findall(r"\S+", r.text) for r in spark.read.parquet(f"{sf_mid}/{t}.parquet").collect()}
     docs, items = read("documents", "doc_id"), read("benchmark", "item_id")

@@ -3,9 +3,9 @@
 Texts are brought to a template: numbers, units after them and capitalised words inside a
 sentence become typed placeholders, case and punctuation go.  Windows of template words
 are hashed and joined with those of the benchmark.  Windows on one diagonal of a document
-and an item form a passage; its slots are then compared: a passage counts only if every
-value of the item always became the same value in the document, and different values
-stayed different.  Everything is expressed in DataFrame functions.
+and an item form a passage; its slots are then compared: a passage counts only if, all
+through it or in a stretch that is long enough by itself, every value of the item always
+became the same value in the document.  Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -56,10 +56,16 @@ def _windows(texts: DataFrame, columns: list[str]) -> DataFrame:
     return hashed.select(*columns, F.posexplode_outer("hashes").alias("at", "window")).where("window is not null")
 
 
-# Slot values of the item and of the document correspond one to one.
-CONSISTENT = """
-    size(array_distinct(slots)) = size(array_distinct(slots.item))
-    and size(array_distinct(slots)) = size(array_distinct(slots.doc))"""
+# For each slot, where a stretch that holds it can begin: after the last slot before it in
+# which the same value of the item became another one.
+STARTS = """
+    transform(slots, slot -> named_struct('at', slot.at, 'start', coalesce(1 + array_max(transform(
+        filter(slots, other -> other.at < slot.at and other.item = slot.item and other.doc != slot.doc), other -> other.at)), 0)))"""
+# Words in the longest stretch without such a contradiction.
+CONSISTENT_WORDS = """
+    aggregate(starts, named_struct('start', 0, 'longest', 0),
+        (found, slot) -> named_struct('start', greatest(found.start, slot.start), 'longest', greatest(found.longest, slot.at - found.start)),
+        found -> greatest(found.longest, size(alike) - found.start))"""
 
 
 def contaminated_passages(
@@ -67,7 +73,8 @@ def contaminated_passages(
 ) -> DataFrame:
     """Passages of `docs` (by `doc_id`) that match a benchmark item (`item_id`, `text`).
 
-    A passage counts if it covers `min_words` words or the share `min_share` of an item.
+    A passage counts if it covers `min_words` words or the share `min_share` of an item;
+    if its values contradict each other, a stretch of it without contradiction must do so.
     Returns `doc_id`, `item_id`, `first_word` and `n_words` in template words, and
     `changed_slots`.  Items shorter than a window are too short to tell from ordinary
     language and match nothing, as do null texts and rows without an id.  Repeated rows
@@ -92,22 +99,26 @@ def contaminated_passages(
     passages = materialize(passages.join(sizes, "item_id").where(long_enough), "benchmark-passages")
 
     valued = lambda rows, id_, name: rows.select(id_, template_words(F.col("text"), values=True).alias(name))
-    slots = F.expr(
+    alike = F.expr(
         """filter(
             zip_with(
                 slice(item_words_valued, first_word - shift + 1, n_words),
                 slice(doc_words_valued, first_word + 1, n_words),
                 (a, b) -> named_struct('item', a, 'doc', b)),
-            pair -> contains(pair.item, '=') and contains(pair.doc, '='))"""
+            pair -> substring_index(pair.item, '=', 1) = substring_index(pair.doc, '=', 1))"""
     )
+    slots = F.expr("filter(transform(alike, (pair, at) -> named_struct('at', at, 'item', pair.item, 'doc', pair.doc)), slot -> contains(slot.item, '='))")
+    enough = F.expr(CONSISTENT_WORDS) >= F.least(F.lit(min_words), min_share * F.col("item_words"))
     return (
         docs.select("doc_id", F.col(text).alias("text"))
         .join(passages, "doc_id")
         .withColumn("doc_words_valued", template_words(F.col("text"), values=True))
         .drop("text")
         .join(valued(benchmark, "item_id", "item_words_valued"), "item_id")
+        .withColumn("alike", alike)
         .withColumn("slots", slots)
-        .where(CONSISTENT)
+        .withColumn("starts", F.expr(STARTS))
+        .where(~F.exists("starts", lambda slot: slot["start"] > 0) | enough)
         .select("doc_id", "item_id", "first_word", "n_words", F.size(F.filter("slots", lambda pair: pair["item"] != pair["doc"])).alias("changed_slots"))
         .distinct()
     )
