@@ -9,7 +9,7 @@ import random
 import pytest
 import tiktoken
 
-from wordloom.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, PerfectHash, decode_ids, encode_texts, read_ranks, token_digests
+from wordloom.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, PerfectHash, decode_ids, decoded, encode_texts, read_ranks, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +40,17 @@ def test_perfect_hash_is_minimal():
 def test_same_ids_as_other_encoder(ranks, other):
     coder = ByteBPE(read_ranks(ranks))
     for text in odd_texts():
-        ids = coder.encode(text)
+        ids = coder.encode(text).tolist()
         assert ids == other.encode_ordinary(text)
-        assert coder.decode(ids) == text.encode()
+        assert decoded(coder.tokens, ids) == text.encode()
+
+
+def test_memory_of_pre_tokens_is_bounded(ranks, other, monkeypatch):
+    monkeypatch.setattr("wordloom.llm.byte_bpe.REMEMBERED", 50)
+    coder = ByteBPE(read_ranks(ranks))
+    for text in odd_texts() * 2:
+        assert coder.encode(text).tolist() == other.encode_ordinary(text)
+        assert len(coder.known) <= 50 and len(coder.earlier) <= 50
 
 
 def test_round_trip_in_spark(spark, ranks):

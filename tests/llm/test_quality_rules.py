@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from wordloom.llm.quality_rules import as_expression, count_texts, document_quality, judge_quality, learn_rules, learned_rules, toxic_stems
+from wordloom.llm.quality_rules import Condition, as_expression, count_texts, document_quality, judge_quality, learn_rules, learned_rules, toxic_stems
 
 
 def directly(text):
@@ -56,6 +56,14 @@ def test_labels_are_optional(spark):
     assert {r.doc_id: r.kept for r in judge_quality(count_texts(docs), rules).collect()} == {1: True, 2: False, None: False}
 
 
+def test_rules_that_share_a_measure_on_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "one two three four five six seven eight nine ten 11")], "doc_id long, text string")
+    between = (Condition("digits", True, 0.01), Condition("digits", False, 0.9))
+    for rules in ([between], [between[:1], between[1:]], [(*between, Condition("capitals", False, 0.5))]):
+        judged = judge_quality(count_texts(docs), rules).collect()
+        assert {r.doc_id: (r.base_failed, r.kept) for r in judged} == {1: (True, False), 2: (True, False), 3: (False, False)}
+
+
 def test_whole_documents(spark, sf_mid):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect()}
     verdicts = document_quality(spark, sf_mid)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,13 +19,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from xxhash import xxh3_64_intdigest
 
-from wordloom.llm.batches import add_columns
+from wordloom.llm.words import pieces
 
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 500_000
+REMEMBERED = 100_000  # pre-tokens in each of two generations; about 15 MB each
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -84,9 +85,10 @@ class ByteBPE:
         self.whole = whole or PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.pattern = regex.compile(pattern)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours in the order of their joint rank, leftmost first among equals.
 
         A part is known by its first byte; `after` and `before` link it to its neighbours.
@@ -122,47 +124,36 @@ class ByteBPE:
             stop = after[at]
             ids.append(rank_of(piece[at:stop]))
             at = stop
-        return tuple(ids)
-
-    def piece_ids(self, piece: str) -> tuple[int, ...]:
-        raw = piece.encode()
-        rank = self.whole.get(raw)
-        return (rank,) if rank >= 0 else self.merge(raw)
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; recent pre-tokens are remembered, up to a fixed number."""
-        known, ids = self.known, []
-        if len(known) > REMEMBERED:
-            known.clear()
-        for piece in self.pattern.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = self.piece_ids(piece)
-                if len(piece) < 64:
-                    known[piece] = found
-            ids += found
         return ids
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-
-_coders: dict[str, ByteBPE] = {}
+    def piece_ids(self, piece: str) -> bytes:
+        """Ids of a pre-token as 32-bit numbers; recent short ones are remembered.
 
+        When the younger generation is full it becomes the older one, whose entries come
+        back as they are used; so frequent pre-tokens stay and memory is bounded.
+        """
+        ids = self.earlier.get(piece)
+        if ids is None:
+            raw = piece.encode()
+            rank = self.whole.get(raw)
+            ids = array("i", (rank,) if rank >= 0 else self.merge(raw)).tobytes()
+        if len(piece) < 64:
+            if len(self.known) >= REMEMBERED:
+                self.known, self.earlier = {}, self.known
+            self.known[piece] = ids
+        return ids
 
-def _coder(shared) -> ByteBPE:
-    """The coder of a broadcast vocabulary, built once per Python worker."""
-    if shared.value["id"] not in _coders:
-        _coders.clear()
-        _coders[shared.value["id"]] = ByteBPE(shared.value["tokens"], shared.value["pattern"], shared.value["whole"])
-    return _coders[shared.value["id"]]
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text."""
+        parts = []
+        for piece in self.pattern.findall(text):
+            parts.append(self.known.get(piece) or self.piece_ids(piece))
+        return np.frombuffer(b"".join(parts), dtype=np.int32)
 
 
-def _shared(spark: SparkSession, ranks: str, pattern: str):
-    # A vocabulary is fixed and small (about a megabyte), whatever the corpus.
-    tokens = read_ranks(ranks)
-    vocabulary = {"id": uuid.uuid4().hex, "tokens": tokens, "pattern": pattern, "whole": PerfectHash(tokens)}
-    return spark.sparkContext.broadcast(vocabulary)
+def decoded(tokens: list[bytes], ids: Iterable[int]) -> bytes:
+    """The bytes that ids stand for; `tokens` are in rank order."""
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -172,16 +163,23 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", pattern: str =
     meaning in a text: their strings are encoded like any other.  An input column named
     `ids` is replaced; all others pass unchanged.
     """
-    shared = _shared(docs.sparkSession, ranks, pattern)
+    # A vocabulary is fixed and small (about a megabyte), whatever the corpus.
+    tokens = read_ranks(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((tokens, PerfectHash(tokens)))
+    kept = [c for c in docs.columns if c != "ids"]
 
-    def compute(column: pa.Array) -> dict[str, pa.Array]:
-        encode = _coder(shared).encode
-        ids = [np.array(encode(t.as_py() or ""), dtype=np.int32) for t in column]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        flat = np.concatenate(ids) if ids else np.zeros(0, dtype=np.int32)
-        return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The coder lives as long as its task, so reused workers keep none of its memory.
+        vocabulary, whole = shared.value
+        encode = ByteBPE(vocabulary, pattern, whole).encode
+        for batch in batches:
+            for piece in pieces(batch, text):
+                ids = [encode(t.as_py() or "") for t in piece.column(piece.schema.get_field_index(text))]
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([piece.column(piece.schema.get_field_index(c)) for c in kept] + [lists], names=[*kept, "ids"])
 
-    return add_columns(docs, compute, "ids array<int>", text)
+    return docs.mapInArrow(run, docs.select(*kept).schema.add("ids", ArrayType(IntegerType())))
 
 
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -189,16 +187,16 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 
     An input column named `decoded` is replaced; all others pass unchanged.
     """
-    shared = _shared(encoded.sparkSession, ranks, SPLIT_PATTERN)
+    shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks))
     kept = [c for c in encoded.columns if c != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _coder(shared).decode
+        tokens = shared.value
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                made = [decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in ids.slice(begin, 256)]
+                made = [decoded(tokens, x.values.to_numpy().tolist() if x.is_valid else ()) for x in ids.slice(begin, 256)]
                 yield pa.RecordBatch.from_arrays([part.column(part.schema.get_field_index(c)) for c in kept] + [pa.array(made, pa.binary())], names=[*kept, "decoded"])
 
     return encoded.mapInArrow(run, encoded.select(*kept).schema.add("decoded", "binary"))

@@ -30,16 +30,16 @@ COUNTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_lines long, n_capitals long, n_digits long, n_bare_words long"
 )
-# Shares that the rules set thresholds on, as SQL over the counts.
+# Shares that the rules set thresholds on, as SQL over the counts; null where there is nothing to share.
 MEASURES = {
     "words": "n_words",
-    "chars_per_word": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "duplicate_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "capitals": "n_capitals / word_chars",
-    "digits": "n_digits / word_chars",
-    "bare_words": "n_bare_words / n_words",
+    "chars_per_word": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "duplicate_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "digits": "try_divide(n_digits, word_chars)",
+    "bare_words": "try_divide(n_bare_words, n_words)",
     "marked_words": "n_marked_words",
 }
 STEM_LETTERS = range(4, 9)
