@@ -237,6 +237,48 @@ def neighbour_stripes(lines: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.map_from_entries(F.collect_list(entry)).alias("stripe"))
 
 
+def neighbour_stripe_segments(lines: DataFrame, segment_size: int = 10_000) -> DataFrame:
+    """Stripes of any width, cut into sorted segments of at most ``segment_size`` neighbours.
+
+    One row per segment: ``token``, ``segment`` (from 1), ``neighbours`` (how many the whole
+    stripe has), ``first_neighbour``, ``last_neighbour`` and the ``stripe`` between them.
+    An ordinary token has one segment, a token without counted neighbours an empty one.
+    Entries are placed by one range-partitioned sort, so no task or row ever holds the
+    whole stripe of a frequent token.  :func:`stripe_entries` reads segments back.
+    """
+    counts = neighbour_pair_counts(lines)
+    placed = ranking.with_position_per_group(counts.where(F.col("neighbour").isNotNull()), "token", [F.asc("neighbour")])
+    segment = (F.floor((F.col("position") - 1) / segment_size) + 1).cast("int")
+    entries = F.array_sort(F.collect_list(F.struct("neighbour", "count")))
+    cut = placed.groupBy("token", segment.alias("segment")).agg(entries.alias("_entries"))
+    sizes = placed.groupBy("token").agg(F.count(F.lit(1)).alias("neighbours"))
+    # The null neighbour of a centre token stands for its possibly empty stripe.
+    alone = counts.groupBy("token").agg(F.max("neighbour").alias("_any")).where("_any is null").select(
+        "token", F.lit(1).alias("segment"), F.lit(0).cast("long").alias("neighbours"), F.array().cast("array<struct<neighbour:string,count:bigint>>").alias("_entries")
+    )
+    return cut.join(sizes, "token").unionByName(alone).select(
+        "token",
+        "segment",
+        "neighbours",
+        F.get("_entries", F.lit(0))["neighbour"].alias("first_neighbour"),
+        F.get("_entries", F.size("_entries") - 1)["neighbour"].alias("last_neighbour"),
+        F.map_from_entries("_entries").alias("stripe"),
+    )
+
+
+def stripe_entries(segments: DataFrame, token: str | None = None, neighbour: str | None = None) -> DataFrame:
+    """``(token, neighbour, count)`` from stored segments, of all tokens or one.
+
+    With a ``neighbour``, only the one segment that can hold it is opened.
+    """
+    if token is not None:
+        segments = segments.where(F.col("token") == token)
+    if neighbour is not None:
+        segments = segments.where(F.lit(neighbour).between(F.col("first_neighbour"), F.col("last_neighbour")))
+    entries = segments.select("token", F.explode("stripe").alias("neighbour", "count"))
+    return entries.where(F.col("neighbour") == neighbour) if neighbour is not None else entries
+
+
 def stripe_text_lines(stripes: DataFrame) -> DataFrame:
     """``token<TAB>{json map}`` text lines, one per centre token, map keys in binary order."""
     ordered = F.map_from_entries(F.array_sort(F.map_entries(F.col("stripe"))))

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wordloom.functions.names import imputed_mean, last_name
+from wordloom.operators.ranking import with_position
+from wordloom.operators.sequence import prefix_sum
+from wordloom.operators.thresholds import above_thresholds
 
 # The two query forms of the above-mean job, over registered views.
 ABOVE_MEAN_SQL = """
@@ -26,11 +29,19 @@ ORDER BY LastName
 
 MEAN_SQL = "SELECT avg(Age) AS average_age FROM {passengers}"
 
+# The threshold comes from two registered aggregates: one reduces groups of bounded size to
+# a sum and a count each, the other merges those.
 ABOVE_IMPUTED_SQL = """
+WITH grouped AS (
+  SELECT Age, pmod(spread, (SELECT 1 + count(*) DIV {group_rows} FROM {passengers})) AS part FROM {passengers}
+), parts AS (
+  SELECT imputed_mean_part(Age) AS part FROM grouped GROUP BY part
+)
 SELECT Name, Age, LastName
 FROM {passengers}
-WHERE Age > (SELECT CAST(avg(CASE WHEN Age IS NULL OR isnan(Age) THEN {fill} ELSE Age END) AS FLOAT) FROM {passengers})
+WHERE Age > (SELECT imputed_mean_of_parts(part) FROM parts)
 """
+GROUP_ROWS = 100_000
 
 
 def with_last_name(df: DataFrame, name: str = "Name") -> DataFrame:
@@ -61,11 +72,16 @@ def above_mean_sql(
 
 
 def above_imputed_mean(
-    spark: SparkSession, df: DataFrame, fill: float = 23.0, view: str = "passengers_imputed"
+    spark: SparkSession, df: DataFrame, fill: float = 23.0, view: str = "passengers_imputed", group_rows: int = GROUP_ROWS
 ) -> DataFrame:
-    """Passengers whose own Age exceeds the fill-imputed mean (a 32-bit float)."""
-    with_last_name(df).createOrReplaceTempView(view)
-    return spark.sql(ABOVE_IMPUTED_SQL.format(passengers=view, fill=float(fill)))
+    """Passengers whose own Age exceeds the fill-imputed mean (a 32-bit float).
+
+    The mean is computed in SQL by the aggregates of :func:`register_imputed_mean_parts`,
+    over groups of about ``group_rows`` rows, so no Python worker sees the whole table.
+    """
+    register_imputed_mean_parts(spark, fill)
+    with_last_name(df).withColumn("spread", F.xxhash64(*df.columns)).createOrReplaceTempView(view)
+    return spark.sql(ABOVE_IMPUTED_SQL.format(passengers=view, group_rows=int(group_rows)))
 
 
 def imputed_age_mean(df: DataFrame, fill: float = 23.0, by: list[str] | None = None) -> DataFrame:
@@ -77,9 +93,9 @@ def register_imputed_mean(spark: SparkSession, name: str = "imputed_mean", fill:
     """Register ``name(value)`` for SQL: the fill-imputed mean as a 32-bit float.
 
     This is a pandas aggregate: each group (or the whole table without GROUP BY) is handed
-    to one Python worker as a single Series, so use it on bounded groups.  The native
-    :func:`wordloom.functions.names.imputed_mean` expression aggregates partially and is
-    what the jobs use.
+    to one Python worker as a single Series, so use it on bounded groups.  For a whole table
+    use :func:`register_imputed_mean_parts`, or the native expression
+    :func:`wordloom.functions.names.imputed_mean`.
     """
 
     @F.pandas_udf("float")
@@ -89,6 +105,26 @@ def register_imputed_mean(spark: SparkSession, name: str = "imputed_mean", fill:
     spark.udf.register(name, _imputed)
 
 
+def register_imputed_mean_parts(spark: SparkSession, fill: float = 23.0) -> None:
+    """Register the fill-imputed mean for SQL in two steps, for tables of any size.
+
+    ``imputed_mean_part(value)`` reduces a group to its sum and count;
+    ``imputed_mean_of_parts(part)`` merges the parts of all groups into the mean, a 32-bit
+    float.
+    """
+
+    @F.pandas_udf("array<double>")
+    def _part(v: pd.Series) -> list[float]:
+        return [float(v.fillna(fill).sum()), float(len(v))]
+
+    @F.pandas_udf("float")
+    def _merged(parts: pd.Series) -> float:
+        return float(sum(p[0] for p in parts) / sum(p[1] for p in parts)) if len(parts) else None
+
+    spark.udf.register("imputed_mean_part", _part)
+    spark.udf.register("imputed_mean_of_parts", _merged)
+
+
 def survivor_age_means(df: DataFrame, value: str = "Age", flag: str = "Survived") -> DataFrame:
     return df.agg(
         F.avg(F.when(F.col(flag) == 1, F.col(value))).alias("avg_age_survivors"),
@@ -131,6 +167,51 @@ def age_quantiles(df: DataFrame, quantiles: tuple[float, ...] = (0.25, 0.5, 0.75
     ).select("quantile", F.get(F.col("_ages"), F.col("_i")).alias("age"))
 
 
+def survival_by_cutoff(df: DataFrame, value: str = "Age", flag: str = "Survived") -> DataFrame:
+    """For every distinct ``value`` as a cutoff, survival above it and at or below it.
+
+    Rows are counted by value first; the counts up to each cutoff are running sums over the
+    distinct values, so no passenger is compared with a cutoff.  Rows without a value are
+    left out.  Nobody is above the highest value: its rate and difference are null.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(flag) == 1).alias("_s")
+    )
+    ranked = with_position(counts, [F.asc("cutoff")])
+    running = prefix_sum(prefix_sum(ranked, "_n", "position", out_col="_n_below"), "_s", "position", out_col="_s_below")
+    totals = ranked.agg(F.sum("_n").alias("_all"), F.sum("_s").alias("_all_s"))
+    others, others_survivors = F.col("_n_below") + F.col("_n"), F.col("_s_below") + F.col("_s")
+    out = running.withColumn("others", others).withColumn("others_survivors", others_survivors)
+    out = out.withColumn("older", totals.select("_all").scalar() - F.col("others"))
+    out = out.withColumn("older_survivors", totals.select("_all_s").scalar() - F.col("others_survivors"))
+    older_rate, others_rate = F.try_divide("older_survivors", "older"), F.try_divide("others_survivors", "others")
+    return out.select(
+        "cutoff",
+        "older",
+        "older_survivors",
+        older_rate.alias("older_survival_rate"),
+        "others",
+        "others_survivors",
+        others_rate.alias("others_survival_rate"),
+        (older_rate - others_rate).alias("rate_difference"),
+    )
+
+
+def older_than_group_means(df: DataFrame, by: tuple[str, ...] = ("Pclass", "Sex"), value: str = "Age", flag: str = "Survived") -> DataFrame:
+    """For the mean age of every group, how many of all passengers are older, and how many of those survived.
+
+    Many thresholds at once: ages are counted first, and only distinct ages are joined with
+    the means below them.  A group without ages has no mean and no row.
+    """
+    ages = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(flag) == 1).alias("_s"))
+    means = df.groupBy(*by).agg(F.avg(value).alias("mean_age")).where("mean_age is not null")
+    pairs = above_thresholds(ages, means, value, "mean_age")
+    found = pairs.groupBy(*by, "mean_age").agg(F.sum("_n").alias("older"), F.sum("_s").alias("older_survivors"))
+    same = [means[c].eqNullSafe(found[c]) for c in by]
+    count = lambda c: F.coalesce(found[c], F.lit(0)).cast("long").alias(c)
+    return means.join(found, same, "left").select(*[means[c] for c in by], means["mean_age"], count("older"), count("older_survivors"))
+
+
 # --- Welch's unequal-variance t-test -------------------------------------------------
 
 

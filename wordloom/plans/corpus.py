@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, folder)`` plus keyword parameters, reads ``corpus_lines`` (and
 ``articles`` where needed) from the folder, keeps one row per ``line_id`` and returns a
-lazy DataFrame.  Jobs that deliver files take an ``out`` folder; without one they only
-return the rows.
+DataFrame.  Jobs that deliver files write them to ``out``, or to a fresh folder below the
+session's work folder, and return the rows they wrote.
 """
 
 from __future__ import annotations
@@ -32,11 +32,14 @@ def _raw(spark: SparkSession, folder: str, extra: Iterable[str] = ()) -> DataFra
     return tables.corpus_lines(spark, folder, columns=["text", *extra], dedupe=False)
 
 
+def _pair_lines(result: DataFrame, out: str) -> None:
+    sinks.write_key_count(result, C.T.pair_key("first_token", "second_token"), "count", out)
+
+
 def token_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = Fq.token_counts(_lines(spark, folder))
-    if out:
-        sinks.write_key_count(result, "token", "count", out)
-    return result
+    """Kept tokens, counted; delivered as ``token<TAB>count`` lines."""
+    write = lambda result, target: sinks.write_key_count(result, "token", "count", target)
+    return sinks.deliver(spark, "token-counts", out, lambda _: Fq.token_counts(_lines(spark, folder)), write)
 
 
 def number_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +47,8 @@ def number_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_pair_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = C.token_pair_counts(_raw(spark, folder))
-    if out:
-        sinks.write_key_count(result, C.T.pair_key("first_token", "second_token"), "count", out)
-    return result
+    """Pairs of consecutive kept tokens, counted; delivered as ``first:second<TAB>count`` lines."""
+    return sinks.deliver(spark, "token-pair-counts", out, lambda _: C.token_pair_counts(_raw(spark, folder)), _pair_lines)
 
 
 def text_folder_counts(spark: SparkSession, folders: Sequence[str] | str, out: str | None = None) -> DataFrame:
@@ -80,10 +81,14 @@ def pair_relative_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def neighbour_stripes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = C.neighbour_stripes(_lines(spark, folder))
-    if out:
-        sinks.write_lines(C.stripe_text_lines(result), "value", out)
-    return result
+    """Neighbour maps of all tokens; delivered as one ``token<TAB>{map}`` line per token."""
+    write = lambda result, target: sinks.write_lines(C.stripe_text_lines(result), "value", target)
+    return sinks.deliver(spark, "neighbour-stripes", out, lambda _: C.neighbour_stripes(_lines(spark, folder)), write)
+
+
+def neighbour_stripe_segments(spark: SparkSession, folder: str, segment_size: int = 10_000) -> DataFrame:
+    """Neighbour maps cut into sorted segments, for corpora whose frequent tokens have too many neighbours for one row."""
+    return C.neighbour_stripe_segments(_lines(spark, folder), segment_size)
 
 
 def neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,26 +98,22 @@ def neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_words(
     spark: SparkSession, folder: str, min_count: int = 1000, shards: Iterable[str] | None = None, out: str | None = None
 ) -> DataFrame:
-    result = Fq.frequent_words(_lines(spark, folder, shards=shards), min_count)
-    if out:
-        sinks.write_tuples(result, "token", "count", out)
-    return result
+    """Frequent words of some shards or all; delivered as ``(word,count)`` lines."""
+    write = lambda result, target: sinks.write_tuples(result, "token", "count", target)
+    return sinks.deliver(spark, "frequent-words", out, lambda _: Fq.frequent_words(_lines(spark, folder, shards=shards), min_count), write)
 
 
 def frequent_words_sorted_output(
     spark: SparkSession, folder: str, min_count: int = 1000, out: str | None = None
 ) -> DataFrame:
-    result = Fq.frequent_words_sorted(_lines(spark, folder), min_count)
-    if out:
-        sinks.write_key_count(result, "token", "count", out, single_file_order=["position"])
-    return result
+    """Frequent words in binary order; delivered as one file of ``word<TAB>count`` lines."""
+    write = lambda result, target: sinks.write_key_count(result, "token", "count", target, single_file_order=["position"])
+    return sinks.deliver(spark, "sorted-frequent-words", out, lambda _: Fq.frequent_words_sorted(_lines(spark, folder), min_count), write)
 
 
 def frequent_pairs(spark: SparkSession, folder: str, min_count: int = 1000, out: str | None = None) -> DataFrame:
-    result = C.frequent_pairs(_raw(spark, folder), min_count)
-    if out:
-        sinks.write_key_count(result, C.T.pair_key("first_token", "second_token"), "count", out)
-    return result
+    """Frequent pairs of consecutive words; delivered as ``first:second<TAB>count`` lines."""
+    return sinks.deliver(spark, "frequent-pairs", out, lambda _: C.frequent_pairs(_raw(spark, folder), min_count), _pair_lines)
 
 
 def frequent_pairs_per_file(spark: SparkSession, folder: str, min_count: int = 1000) -> DataFrame:
@@ -120,14 +121,16 @@ def frequent_pairs_per_file(spark: SparkSession, folder: str, min_count: int = 1
 
 
 def ranked_words(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    lines = _lines(spark, folder)
-    if out:
-        # Two-job form: unsorted counts to an intermediate folder, then the ranking.
-        counts = sinks.round_trip_key_count(Fq.word_counts(lines, rule="whitespace"), "token", "count", f"{out}/between")
-        result = Fq.ranking.with_position(counts, [F.asc("count"), F.desc("token")])
-        sinks.write_key_count(result, "token", "count", f"{out}/ranked", single_file_order=["position"])
-        return result
-    return Fq.ranked_words(lines)
+    """All words by ascending count, in two steps as for a count run: unsorted counts are
+    written to ``out/between`` and read back; the ranking is one file in ``out/ranked``."""
+
+    def compute(target: str) -> DataFrame:
+        counts = Fq.word_counts(_lines(spark, folder), rule="whitespace")
+        counts = sinks.round_trip_key_count(counts, "token", "count", f"{target}/between")
+        return Fq.ranking.with_position(counts, [F.asc("count"), F.desc("token")])
+
+    write = lambda result, target: sinks.write_key_count(result, "token", "count", f"{target}/ranked", single_file_order=["position"])
+    return sinks.deliver(spark, "ranked-words", out, compute, write)
 
 
 def ranked_words_tail(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -135,10 +138,9 @@ def ranked_words_tail(spark: SparkSession, folder: str, k: int = 100) -> DataFra
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100, out: str | None = None) -> DataFrame:
-    result = Fq.top_words(_lines(spark, folder), k)
-    if out:
-        sinks.write_tuples(result, "token", "count", out, single_file_order=["rank"])
-    return result
+    """The most frequent words; delivered as one file of ``(word,count)`` lines."""
+    write = lambda result, target: sinks.write_tuples(result, "token", "count", target, single_file_order=["rank"])
+    return sinks.deliver(spark, "top-words", out, lambda _: Fq.top_words(_lines(spark, folder), k), write)
 
 
 def top_words_per_shard(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -183,21 +185,18 @@ def _skipping(spark: SparkSession, folder: str, per_file: bool = False) -> DataF
 
 
 def ranked_number_words(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    counts = _skipping(spark, folder)
-    if out:
-        keyed = counts.select(C.T.pair_key("number", "word").alias("key"), "count")
-        between = sinks.round_trip_key_count(keyed, "key", "count", f"{out}/between")
-        counts = between.select(
-            F.substring_index("key", ":", 1).alias("number"),
-            F.substring_index("key", ":", -1).alias("word"),
-            "count",
-        )
-        result = C.ranked_number_words(counts)
-        sinks.write_key_count(
-            result, C.T.pair_key("number", "word"), "count", f"{out}/ranked", single_file_order=["position"]
-        )
-        return result
-    return C.ranked_number_words(counts)
+    """Number-word pairs by ascending count, in two steps like :func:`ranked_words`."""
+
+    def compute(target: str) -> DataFrame:
+        keyed = _skipping(spark, folder).select(C.T.pair_key("number", "word").alias("key"), "count")
+        between = sinks.round_trip_key_count(keyed, "key", "count", f"{target}/between")
+        number, word = (F.substring_index("key", ":", side) for side in (1, -1))
+        return C.ranked_number_words(between.select(number.alias("number"), word.alias("word"), "count"))
+
+    write = lambda result, target: sinks.write_key_count(
+        result, C.T.pair_key("number", "word"), "count", f"{target}/ranked", single_file_order=["position"]
+    )
+    return sinks.deliver(spark, "ranked-number-words", out, compute, write)
 
 
 def ranked_number_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,10 +212,9 @@ def number_word_key_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_number_words(spark: SparkSession, folder: str, k: int = 100, out: str | None = None) -> DataFrame:
-    result = C.top_number_words(C.adjacent_number_words(_raw(spark, folder)), k)
-    if out:
-        sinks.write_tuples(result, C.T.pair_key("number", "word"), "count", out, single_file_order=["rank"])
-    return result
+    """The most frequent adjacent pairs; delivered as one file of ``(number:word,count)`` lines."""
+    write = lambda result, target: sinks.write_tuples(result, C.T.pair_key("number", "word"), "count", target, single_file_order=["rank"])
+    return sinks.deliver(spark, "top-number-words", out, lambda _: C.top_number_words(C.adjacent_number_words(_raw(spark, folder)), k), write)
 
 
 def number_word_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from wordloom.operators import reconcile as R
 from wordloom.plans import corpus as P
 from wordloom.session import materialize, work_folder
 from wordloom.sources import count_files, csv_tables, sinks, snapshots, tables, text_files
+from wordloom.sources.folders import new_folder
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -34,29 +35,30 @@ def _passengers(spark: SparkSession, folder: str, columns: list[str], csv: str |
     return tables.distinct_by(df, "PassengerId")
 
 
+def _age_csv(result: DataFrame, out: str) -> None:
+    sinks.write_csv(result, out, single_file=True, order="LastName")
+
+
 def above_mean_ages(spark: SparkSession, folder: str, out: str | None = None, csv: str | None = None) -> DataFrame:
-    result = Px.above_mean(_passengers(spark, folder, ["Name", "Age"], csv))
-    if out:
-        sinks.write_csv(result, out, single_file=True, order="LastName")
-    return result
+    """Passengers older than the mean age, by last name; delivered as one CSV file."""
+    compute = lambda _: Px.above_mean(_passengers(spark, folder, ["Name", "Age"], csv))
+    return sinks.deliver(spark, "above-mean-ages", out, compute, _age_csv).orderBy("LastName")
 
 
 def above_mean_ages_sql(
     spark: SparkSession, folder: str, out: str | None = None, csv: str | None = None
 ) -> DataFrame:
-    result = Px.above_mean_sql(spark, _passengers(spark, folder, ["Name", "Age"], csv))
-    if out:
-        sinks.write_csv(result, out, single_file=True, order="LastName")
-    return result
+    """The rows of :func:`above_mean_ages` through SQL over views; delivered as one CSV file."""
+    compute = lambda _: Px.above_mean_sql(spark, _passengers(spark, folder, ["Name", "Age"], csv))
+    return sinks.deliver(spark, "above-mean-ages-sql", out, compute, _age_csv).orderBy("LastName")
 
 
 def above_imputed_mean(
     spark: SparkSession, folder: str, fill: float = 23.0, out: str | None = None, csv: str | None = None
 ) -> DataFrame:
-    result = Px.above_imputed_mean(spark, _passengers(spark, folder, ["Name", "Age"], csv), fill)
-    if out:
-        sinks.write_csv(result, out)
-    return result
+    """Passengers older than a mean in which missing ages count as ``fill``; delivered as CSV."""
+    compute = lambda _: Px.above_imputed_mean(spark, _passengers(spark, folder, ["Name", "Age"], csv), fill)
+    return sinks.deliver(spark, "above-imputed-mean", out, compute, sinks.write_csv)
 
 
 def imputed_age_mean(spark: SparkSession, folder: str, fill: float = 23.0) -> DataFrame:
@@ -67,13 +69,25 @@ def imputed_age_mean_by_class(spark: SparkSession, folder: str, fill: float = 23
     return Px.imputed_age_mean(tables.passengers(spark, folder, ["Pclass", "Age"]), fill, by=["Pclass"])
 
 
-def survivor_age_means(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def survivor_age_means(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """The mean age of survivors and of the others, which is also printed unless ``show`` is off."""
     result = Px.survivor_age_means(tables.passengers(spark, folder, ["Survived", "Age"]))
     if show:
+        result = materialize(result, "survivor-age-means")
         Px.print_survivor_age_means(result)
     return result
 
 
+def survival_by_age_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival of the passengers older than each age against all others, to find the best dividing age."""
+    return Px.survival_by_cutoff(tables.passengers(spark, folder, ["Survived", "Age"]))
+
+
+def older_than_group_means(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of all passengers are older than the mean of each class and sex."""
+    return Px.older_than_group_means(tables.passengers(spark, folder, ["Survived", "Age", "Pclass", "Sex"]))
+
+
 def survivor_age_test(spark: SparkSession, folder: str) -> DataFrame:
     return Px.welch_test(tables.passengers(spark, folder, ["Survived", "Age"]))
 
@@ -105,32 +119,29 @@ def load_passenger_csv(spark: SparkSession, folder: str, out: str | None = None,
     return csv_tables.read_passenger_csv(spark, target, escape=escape)
 
 
-def _list_sides(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
-    """Lists A and B, each staged as a folder of CSV part files and read back."""
-    lists = tables.passenger_lists(spark, folder)
-    a, b = R.split_sides(lists)
-    if out is None:
-        return a, b
-    sinks.write_csv(a, f"{out}/A")
-    sinks.write_csv(b, f"{out}/B")
+def _list_sides(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Lists A and B, each written as a folder of CSV part files and read back."""
     schema = "row_no bigint, LastName string, Age double"
-    return csv_tables.read_csv(spark, f"{out}/A", schema), csv_tables.read_csv(spark, f"{out}/B", schema)
+    for side, rows in zip("AB", R.split_sides(tables.passenger_lists(spark, folder))):
+        sinks.write_csv(rows, f"{out}/{side}")
+    return tuple(csv_tables.read_csv_files(spark, f"{out}/{side}", schema) for side in "AB")
+
+
+def _differences_csv(result: DataFrame, out: str) -> None:
+    sinks.write_csv(result, f"{out}/differences")
 
 
 def passenger_list_differences(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    a, b = _list_sides(spark, folder, out)
-    result = R.missing_value_rows(a, b).select("LastName", "a_row_no", "a_Age", "b_row_no", "b_Age")
-    if out:
-        sinks.write_csv(result, f"{out}/differences")
-    return result
+    """Names with a missing value on either list; both lists and the differences are CSV folders in ``out``."""
+    columns = ["LastName", "a_row_no", "a_Age", "b_row_no", "b_Age"]
+    compute = lambda target: R.missing_value_rows(*_list_sides(spark, folder, target)).select(*columns)
+    return sinks.deliver(spark, "list-differences", out, compute, _differences_csv)
 
 
 def passenger_list_value_differences(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    a, b = _list_sides(spark, folder, out)
-    result = R.value_differences(a, b)
-    if out:
-        sinks.write_csv(result, f"{out}/differences")
-    return result
+    """Names on one list only or with different ages, delivered like :func:`passenger_list_differences`."""
+    compute = lambda target: R.value_differences(*_list_sides(spark, folder, target))
+    return sinks.deliver(spark, "list-value-differences", out, compute, _differences_csv)
 
 
 def csv_folder_differences(spark: SparkSession, a: str, b: str, out: str | None = None) -> DataFrame:
@@ -141,7 +152,7 @@ def csv_folder_differences(spark: SparkSession, a: str, b: str, out: str | None
     """
     sides = []
     for path in (a, b):
-        rows = csv_tables.read_csv(spark, path, infer=False)
+        rows = csv_tables.read_csv_files(spark, path, infer=False)
         R.require_column(rows, "LastName", path)
         sides.append(rows.select(F.nullif("LastName", F.lit("")).alias("LastName"), F.col("Age").cast("double").alias("Age")))
     result = materialize(R.row_count_differences(*sides), "csv-differences")
@@ -165,26 +176,22 @@ def _count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_count_lines(spark: SparkSession, folder: str, quarantine_out: str | None = None) -> DataFrame:
+    """Typed counts; lines that hold none are written to ``quarantine_out`` or a fresh work folder."""
     lines = _count_lines(spark, folder)
-    if quarantine_out:
-        K.count_line_quarantine(lines).write.mode("overwrite").parquet(quarantine_out)
+    K.count_line_quarantine(lines).write.mode("overwrite").parquet(_out(spark, quarantine_out, "count-line-quarantine"))
     return K.parse_count_lines(lines)
 
 
 def count_file_sort(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    result = K.count_file_sort(K.parse_count_lines(_count_lines(spark, folder)))
-    if out:
-        # One text file per run, lines in position order.
-        (
-            result.select("run", "position", F.concat_ws("\t", "key", F.col("count").cast("string")).alias("value"))
-            .repartition("run")
-            .sortWithinPartitions("run", "position")
-            .select("run", "value")
-            .write.mode("overwrite")
-            .partitionBy("run")
-            .text(out)
-        )
-    return result
+    """The lines of each count run by ascending count; delivered as one text file per run."""
+
+    def write(result: DataFrame, target: str) -> None:
+        lines = result.select("run", "position", F.concat_ws("\t", "key", F.col("count").cast("string")).alias("value"))
+        with new_folder(spark, target) as staged:
+            ranked = lines.repartition("run").sortWithinPartitions("run", "position").select("run", "value")
+            ranked.write.partitionBy("run").text(staged)
+
+    return sinks.deliver(spark, "ranked-count-runs", out, lambda _: K.count_file_sort(K.parse_count_lines(_count_lines(spark, folder))), write)
 
 
 def merged_run_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,11 +251,8 @@ def clean_corpus_lines(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def article_index_latest(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
-    """Upsert the article rows into an index table (a new snapshot per upsert)."""
-    incoming = tables.articles(spark, folder)
-    if index is None:
-        return A.latest_revisions(incoming)
-    return upsert_article_index(spark, incoming, index)
+    """Upsert the article rows into an index table (a new snapshot per upsert), by default a new one."""
+    return upsert_article_index(spark, tables.articles(spark, folder), _out(spark, index, "article-index"))
 
 
 def upsert_article_index(spark: SparkSession, incoming: DataFrame, index: str) -> DataFrame:

@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from wordloom.sources.folders import remove
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "wordloom") -> SparkSession:
     """A local session configured the way the library expects a cluster session to be.
@@ -66,13 +71,36 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that :func:`materialize` stores inside the block when it ends, also by an error.
+
+    Yields the list of their folders; one taken from the list stays.  What was built on the
+    others can no longer be read, so write the result inside the block.
+    """
+    folders: list[str] = []
+    token = _stored.set(folders)
+    try:
+        yield folders
+    finally:
+        _stored.reset(token)
+        for folder in folders:
+            remove(spark, folder)
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Cuts the lineage after one computation of ``df`` (a reliable checkpoint of an
-    uncached plan computes it twice: once for the action, once for the write).  The
-    folder is left for the checkpoint folder's own retention.
+    uncached plan computes it twice: once for the action, once for the write).  Inside
+    :func:`temporary_tables` the folder is removed with the block; otherwise it is left for
+    the checkpoint folder's own retention.
     """
     path = work_folder(df.sparkSession, name)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -5,9 +5,9 @@
 reads one or more shard folders back as ordered lines.
 
 Reading restores each line's position from the file itself, independent of how files are
-split into tasks: the scan records every line's file and the byte offset of its split
-(``_metadata.file_block_start``); lines keep their order inside a split, and a split's
-first line number follows from the number of lines in the earlier splits of the file.
+split into tasks: the scan counts the lines as it reads them and records every line's file
+and the byte offset of its split (``_metadata.file_block_start``); a split's first line
+number follows from the number of lines in the earlier splits of the file.
 Only line feeds end lines, so a carriage return inside a line survives.
 """
 
@@ -17,13 +17,15 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.ranking import with_position
 from wordloom.operators.sequence import prefix_sum
+from wordloom.session import materialize
 
 LINE_SEP = "\n"
+BROADCAST_SPLITS = 4_000_000  # 64 MB
 
 
 def write_corpus_files(lines: DataFrame, out: str, text: str = "text") -> list[str]:
@@ -63,26 +65,39 @@ def write_corpus_files(lines: DataFrame, out: str, text: str = "text") -> list[s
     return written
 
 
-def _number_in_split(scanned: DataFrame) -> DataFrame:
-    seq = scanned.withColumn("_seq", F.monotonically_increasing_id())
-    return seq.withColumn("_local", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_seq")))
+def _kept_in_order(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scanned lines with `_seq`, which rises by 1 from line to line of a split, and one row per split.
+
+    Must be applied to rows straight from a text scan, which reads each split in order.
+    The lines are stored once: a second scan could cut the files into other splits.
+    """
+    kept = materialize(scanned.withColumn("_seq", F.monotonically_increasing_id()), "text-lines")
+    return kept, kept.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+
+
+def _numbered(kept: DataFrame, splits: DataFrame, number: str) -> DataFrame:
+    """Add `number`, counted from 1: a line's place in its split after the `_before` lines of earlier ones.
+
+    Splits are matched by a hash of their place, so the side that is sent to every task has
+    16 bytes a split, and no text is shuffled.
+    """
+    place = F.xxhash64("_path", "_block").alias("_split")
+    starts = materialize(splits.select(place, (F.col("_before") - F.col("_first") + 1).alias("_offset")), "text-splits")
+    side = F.broadcast(starts) if starts.count() <= BROADCAST_SPLITS else starts
+    return kept.withColumn("_split", place).join(side, "_split").withColumn(number, F.col("_seq") + F.col("_offset"))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """``(shard, file_name, line_no, text)`` from scanned rows ``(_path, _block, text)``.
 
-    Must be applied to rows straight from a text scan, in scan order: within one split the
-    scan order is the line order.  A split is at most one input block, so the window over
-    a split stays bounded.
+    Must be applied to rows straight from a text scan.
     """
-    numbered = _number_in_split(scanned)
-    splits = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    kept, splits = _kept_in_order(scanned)
     splits = prefix_sum(splits, "_n", "_block", ["_path"], out_col="_before", bucket_size=1 << 40)
-    out = numbered.join(splits.select("_path", "_block", "_before"), on=["_path", "_block"], how="inner")
-    return out.select(
+    return _numbered(kept, splits, "line_no").select(
         F.regexp_extract("_path", r"([^/]+)/[^/]+$", 1).alias("shard"),
         F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
-        (F.col("_before") + F.col("_local")).cast("int").alias("line_no"),
+        F.col("line_no").cast("int"),
         "text",
     )
 
@@ -107,14 +122,12 @@ def read_ordered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataF
     """``(line_id, text)`` of all text files in one folder or several, numbered from 1.
 
     Lines are in the order of their files' paths, then of their place in the file, so jobs
-    that need the corpus order can run on folders of text.  Only one row per input split
-    is sorted; the text itself is shuffled by split.
+    that need the corpus order can run on folders of text.  One row per input split is
+    sorted; the text stays where it was read.
     """
-    scanned = _scan(spark, paths)
-    splits = scanned.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    kept, splits = _kept_in_order(_scan(spark, paths))
     splits = prefix_sum(with_position(splits, [F.asc("_path"), F.asc("_block")]), "_n", "position", out_col="_before")
-    lines = _number_in_split(scanned).join(splits.select("_path", "_block", "_before"), on=["_path", "_block"])
-    return lines.select((F.col("_before") + F.col("_local")).alias("line_id"), "text")
+    return _numbered(kept, splits, "line_id").select("line_id", "text")
 
 
 def shard_folders(root: str, shards: Sequence[str]) -> list[str]:
