@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from wordloom.operators import cooccurrence, frequency
 from wordloom.plans import corpus as C
+from wordloom.sources import tables
 
 
 def _final_plan(df) -> str:
@@ -11,18 +17,21 @@ def _final_plan(df) -> str:
 
 
 def test_counting_reads_two_columns_and_runs_no_python(spark, sf_small):
-    plan = C.token_counts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    lines = tables.corpus_lines(spark, sf_small, columns=["text"])
+    plan = frequency.token_counts(lines)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line_id:bigint,text:string>" in plan or "[line_id#" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_shard_filter_reaches_the_scan(spark, sf_small):
-    plan = C.frequent_words(spark, sf_small, shards=["AA"])._jdf.queryExecution().executedPlan().toString()
+    lines = tables.corpus_lines(spark, sf_small, shards=["AA"], columns=["text"])
+    plan = frequency.frequent_words(lines)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(shard,AA)" in plan or "In(shard, [AA])" in plan
 
 
 def test_top_k_is_take_ordered(spark, sf_small):
-    plan = C.top_words(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    lines = tables.corpus_lines(spark, sf_small, columns=["text"])
+    plan = frequency.top_words(lines)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
 
 
@@ -31,10 +40,11 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_pairs_shuffle_text_only_in_the_ordered_pass(spark, sf_small):
-    plan = _final_plan(C.token_pair_counts(spark, sf_small))
-    # one scan feeds the de-duplicated, bucketed pass; one narrow scan feeds the bucket
-    # summaries, whose super-bucket shuffle is shared by every branch that reads it
-    assert plan.count("FileScan parquet") == 2
-    assert "ReusedExchange" in plan
-    assert "EvalPython" not in plan
+@pytest.mark.parametrize("pairs", [cooccurrence.token_pair_counts, cooccurrence.skipping_number_words, cooccurrence.adjacent_number_words])
+def test_pairs_never_shuffle_text(spark, sf_small, capsys, pairs):
+    counts = pairs(tables.corpus_lines(spark, sf_small, columns=["text"], dedupe=False))
+    counts.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) >= 4 and not any("text#" in columns for columns in shuffled)
+    plan = _final_plan(counts)
+    assert "ReusedExchange" in plan and "EvalPython" not in plan

@@ -111,3 +111,24 @@ def test_adjacent_number_words_match_brute_force(spark, bucket_size):
     df = spark.createDataFrame(rows, "line_id long, text string").repartition(4)
     got = Counter({(r[0], r[1]): r[2] for r in adjacent_number_words(df, bucket_size=bucket_size).collect()})
     assert got == expected
+
+
+@pytest.mark.parametrize("bucket_size", [1, 8, 4096])
+def test_skipping_number_words_match_brute_force(spark, bucket_size):
+    from wordloom.operators.cooccurrence import skipping_number_words
+
+    rng = random.Random(bucket_size)
+    # made-up lines of numbers, words and other tokens
+    vocab = ["12", "007", "cats", "Dogs", "x1", "", "3.5", "and", "\t", "é", "4\n", "b\nc"]
+    rows = [(i * rng.choice([1, 2]) + 1000 * i, None if rng.random() < 0.05 else " ".join(rng.choice(vocab) for _ in range(rng.randint(0, 7)))) for i in range(250)]
+    expected, pending = Counter(), None
+    for _, text in sorted(rows):
+        for token in _java_split(text):
+            if token.isascii() and token.isdigit():
+                pending = token
+            elif token.isascii() and token.isalpha():
+                expected[pending, token] += pending is not None
+                pending = None
+    df = spark.createDataFrame(rows + rows[:20], "line_id long, text string").repartition(4)
+    got = Counter({(r[0], r[1]): r[2] for r in skipping_number_words(df, bucket_size=bucket_size).collect()})
+    assert got == +expected

@@ -111,21 +111,36 @@ def split_scope_pair_counts(
 # --- number-word pairs -------------------------------------------------------------
 
 
+# A number token and the next word token of a line, with only other tokens in between.
+_WORD_OR_NUMBER = "(?:[a-zA-Z]+|[0-9]+)(?![^ ])"
+SKIPPING_NUMBER_WORD = f"(?<![^ ])([0-9]+) (?:(?!{_WORD_OR_NUMBER})[^ ]* )*+([a-zA-Z]+)(?![^ ])"
+
+
+def _counted_number_words(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.where(T.is_number("first_token") & T.is_word("second_token"))
+    return pairs.groupBy(F.col("first_token").alias("number"), F.col("second_token").alias("word")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
+def _inline_pairs(pattern: str) -> Column:
+    """The pairs that the two groups of ``pattern`` find in a line."""
+    found = [F.regexp_extract_all(F.col("text"), F.lit(pattern), group) for group in (1, 2)]
+    return F.arrays_zip(found[0].alias("first_token"), found[1].alias("second_token"))
+
+
 def skipping_number_words(
     lines: DataFrame, scope_cols: Sequence[str] = (), bucket_size: int = DEFAULT_BUCKET
 ) -> DataFrame:
     """``(number, word, count)``: a word directly after a number once other tokens are dropped.
 
-    Equivalent to remembering the latest number and letting the next word consume it.
+    Equivalent to remembering the latest number and letting the next word consume it.  Only
+    a line's number-word pairs and its first and last word or number leave the scan.
     """
-    pairs = pair_occurrences(lines, T.WORD_OR_NUMBER_PATTERN, False, scope_cols, bucket_size=bucket_size)
-    # Every token here is all digits or all letters, so its first character tells which.
-    digit_first = F.substring("first_token", 1, 1) <= F.lit("9")
-    letter_second = F.substring("second_token", 1, 1) >= F.lit("A")
-    pairs = pairs.where(digit_first & letter_second)
-    return pairs.groupBy(F.col("first_token").alias("number"), F.col("second_token").alias("word")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    text = F.col("text")
+    first = F.nullif(F.regexp_extract(text, f"(?<![^ ]){_WORD_OR_NUMBER}", 0), F.lit(""))
+    last = F.nullif(F.regexp_extract(text, f"(?s)\\A.*(?<![^ ])({_WORD_OR_NUMBER})", 1), F.lit(""))
+    return _counted_number_words(selected_pairs(lines, _inline_pairs(SKIPPING_NUMBER_WORD), first, last, ORDER, scope_cols, bucket_size))
 
 
 # A number token directly followed by a word token within one line.
@@ -139,18 +154,9 @@ def adjacent_number_words(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET, d
     cannot overlap, since a word never starts one); only the first and last raw token of
     each line take part in the pairing across lines.
     """
-    text = F.col("text")
-    raw = T.space_tokens(text)
-    inline = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(ADJACENT_NUMBER_WORD), 1).alias("first_token"),
-        F.regexp_extract_all(text, F.lit(ADJACENT_NUMBER_WORD), 2).alias("second_token"),
-    )
+    raw = T.space_tokens(F.col("text"))
     first, last = F.get(raw, F.lit(0)), F.get(raw, F.size(raw) - 1)
-    pairs = selected_pairs(lines, inline, first, last, ORDER, (), bucket_size, dedupe)
-    pairs = pairs.where(T.is_number("first_token") & T.is_word("second_token"))
-    return pairs.groupBy(F.col("first_token").alias("number"), F.col("second_token").alias("word")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    return _counted_number_words(selected_pairs(lines, _inline_pairs(ADJACENT_NUMBER_WORD), first, last, ORDER, (), bucket_size, dedupe))
 
 
 def _nw_asc() -> list[Column]:

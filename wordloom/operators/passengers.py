@@ -205,11 +205,10 @@ def older_than_group_means(df: DataFrame, by: tuple[str, ...] = ("Pclass", "Sex"
     """
     ages = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(flag) == 1).alias("_s"))
     means = df.groupBy(*by).agg(F.avg(value).alias("mean_age")).where("mean_age is not null")
-    pairs = above_thresholds(ages, means, value, "mean_age")
-    found = pairs.groupBy(*by, "mean_age").agg(F.sum("_n").alias("older"), F.sum("_s").alias("older_survivors"))
-    same = [means[c].eqNullSafe(found[c]) for c in by]
-    count = lambda c: F.coalesce(found[c], F.lit(0)).cast("long").alias(c)
-    return means.join(found, same, "left").select(*[means[c] for c in by], means["mean_age"], count("older"), count("older_survivors"))
+    above = above_thresholds(ages, means, value, "mean_age").select(*by, "mean_age", "_n", "_s")
+    # Every group counts once with nobody, so one without older passengers is kept.
+    nobody = means.select(*by, "mean_age", F.lit(0).alias("_n"), F.lit(0).alias("_s"))
+    return above.unionByName(nobody).groupBy(*by, "mean_age").agg(F.sum("_n").alias("older"), F.sum("_s").alias("older_survivors"))
 
 
 # --- Welch's unequal-variance t-test -------------------------------------------------

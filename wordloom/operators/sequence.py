@@ -5,17 +5,16 @@ corpus order across line (and, in corpus scope, file) boundaries.  A plain ``lag
 unpartitioned window would pull every token into one task, so pairs are built in three
 parts instead:
 
-1. pairs inside one *bucket* - a run of ``bucket_size`` consecutive order values: lines
-   are hash partitioned by ``(scope, bucket)``, sorted and de-duplicated in one pass, and
-   a window over each sorted bucket carries the last token of the previous non-empty
-   line to the next line's first token;
-2. pairs between buckets, from one summary row per bucket (its first and last token),
-   reduced inside each input split before a small shuffle; buckets are grouped into
-   super-buckets the same way, so the only unpartitioned window sees one row per
-   ``bucket_size ** 2`` order values.
-
-The lines are shuffled once; the window needs no further exchange or sort because the
-shuffle's clustering and the de-duplication's ordering already satisfy it.
+1. pairs inside one line come from its own tokens;
+2. pairs between lines need only each line's first and last token: these narrow rows are
+   partitioned into *buckets* of ``bucket_size`` consecutive order values, and a window over
+   each sorted bucket joins the last token of one line to the first of the next;
+3. pairs between buckets come from one summary row per bucket (its first and last token);
+   buckets are grouped into super-buckets the same way, so the only unpartitioned window
+   sees one row per ``bucket_size ** 2`` order values.
+
+Text is cut into tokens, or straight into the wanted pairs, where it is read; no shuffle
+carries it.  Copies of a line are dropped by one aggregation over what was cut from them.
 Lines without tokens are skipped, so their neighbours pair up.  ``scope_cols`` resets the
 pairing at every change of scope (a file, an input split); with no scope columns the whole
 corpus is one sequence.  A bucket holds at most ``bucket_size`` lines, so a file holding a
@@ -53,28 +52,6 @@ def _join_same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def bucketed_lines(
-    lines: DataFrame,
-    order_col: str = "line_id",
-    scope_cols: Sequence[str] = (),
-    bucket_size: int = DEFAULT_BUCKET,
-    dedupe: bool = True,
-) -> DataFrame:
-    """Lines clustered by ``(scope, _bucket)`` and sorted by ``(scope, _bucket, order)``.
-
-    With ``dedupe`` the copies of an order value (identical re-deliveries) are dropped
-    first, by an aggregation that reduces them inside each input split before its own
-    shuffle; clean input (``dedupe=False``) needs only the bucket shuffle.
-    """
-    scope = list(scope_cols)
-    if dedupe:
-        # Copies are dropped inside every input split first, so a line delivered any
-        # number of times reaches the bucket shuffle once.
-        lines = distinct_by(lines, [*scope, order_col])
-    b = lines.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
-    return b.sortWithinPartitions(*scope, "_bucket", order_col)
-
-
 def _previous_tail(
     tails: DataFrame,
     scope: list[str],
@@ -113,33 +90,6 @@ def _previous_tail(
     return inner.unionByName(fixed)
 
 
-def bucket_summaries(
-    lines: DataFrame,
-    first: Column,
-    last: Column,
-    order_col: str = "line_id",
-    scope_cols: Sequence[str] = (),
-    bucket_size: int = DEFAULT_BUCKET,
-) -> DataFrame:
-    """``(scope, _bucket, _head, _tail)``: first and last token of every bucket.
-
-    ``first`` and ``last`` give each line's first and last token (null for a line without
-    tokens).  Copies of a line are identical, so the summaries do not depend on them: each
-    input split reduces its lines to one row per bucket (a partial aggregation over narrow
-    rows) before a small shuffle, and the text itself is never shuffled here.  Lines
-    without tokens are skipped inside the aggregate.
-    """
-    scope = list(scope_cols)
-    t = lines.select(*scope, _bucket(order_col, bucket_size).alias("_bucket"), order_col, first.alias("_f"), last.alias("_z"))
-    head = F.struct(F.col(order_col).alias("o"), F.col("_f").alias("tok"))
-    tail = F.struct(F.col(order_col).alias("o"), F.col("_z").alias("tok"))
-    summary = t.groupBy(*scope, "_bucket").agg(
-        F.min(F.when(F.col("_f").isNotNull(), head)).alias("_h"),
-        F.max(F.when(F.col("_z").isNotNull(), tail)).alias("_l"),
-    )
-    return summary.select(*scope, "_bucket", F.col("_h.tok").alias("_head"), F.col("_l.tok").alias("_tail"))
-
-
 def boundary_pairs(summary: DataFrame, scope_cols: Sequence[str], bucket_size: int, levels: int = 1) -> DataFrame:
     """Pairs across bucket boundaries from ``(scope, _bucket, _head, _tail)`` summaries.
 
@@ -154,6 +104,31 @@ def boundary_pairs(summary: DataFrame, scope_cols: Sequence[str], bucket_size: i
     )
 
 
+def _cut_lines(lines: DataFrame, cut: Column, order_col: str, scope: Sequence[str], dedupe: bool) -> DataFrame:
+    """One row per line with ``_cut``, all that is needed of its text.
+
+    With ``dedupe`` the copies of an order value (identical re-deliveries) are dropped by an
+    aggregation that reduces them inside each input split first, so a line delivered any
+    number of times crosses the shuffle once per task at most.
+    """
+    rows = lines.select(*scope, order_col, cut.alias("_cut"))
+    return distinct_by(rows, [*scope, order_col]) if dedupe else rows
+
+
+def pairs_between_lines(ends: DataFrame, order_col: str, scope_cols: Sequence[str], bucket_size: int, levels: int = 1) -> DataFrame:
+    """Each line's ``_first`` token with the ``_last`` token of the line before it in its scope.
+
+    ``ends`` has a row for every line with tokens.  One shuffle of these narrow rows serves
+    both the pairs inside buckets and the bucket summaries.
+    """
+    scope = list(scope_cols)
+    rows = ends.withColumn("_bucket", _bucket(order_col, bucket_size)).repartition(*scope, "_bucket")
+    previous = F.lag("_last").over(Window.partitionBy(*scope, "_bucket").orderBy(order_col))
+    within = rows.select(previous.alias("first_token"), F.col("_first").alias("second_token")).where("first_token is not null")
+    summary = rows.groupBy(*scope, "_bucket").agg(F.min_by("_first", order_col).alias("_head"), F.max_by("_last", order_col).alias("_tail"))
+    return within.unionByName(boundary_pairs(summary, scope, bucket_size, levels))
+
+
 def consecutive_pairs(
     lines: DataFrame,
     tokens: Column,
@@ -169,26 +144,15 @@ def consecutive_pairs(
     of it when ``dedupe`` is set); ``tokens`` is an array expression over its columns
     (filter it first to skip rejected tokens).  Returns one ``(first_token, second_token)``
     row per pair occurrence; aggregate it as needed.
-
-    One pass over the bucketed lines yields every pair inside a bucket: a running
-    "last non-empty line's last token" (a window over the sorted bucket) supplies the
-    partner of each line's first token.  Pairs across bucket boundaries come from
-    :func:`bucket_summaries`, which never shuffles the text.
     """
-    first = F.get(tokens, F.lit(0))
-    last = F.get(tokens, F.size(tokens) - 1)
     scope = list(scope_cols)
-    ordered = bucketed_lines(lines, order_col, scope, bucket_size, dedupe)
-    per_line = ordered.select(*scope, "_bucket", order_col, tokens.alias("_toks")).withColumn(
-        "_last", F.get(F.col("_toks"), F.size("_toks") - 1)
+    rows = _cut_lines(lines, tokens, order_col, scope, dedupe)
+    placed = rows.select("_cut", F.posexplode("_cut").alias("_pos", "second_token")).where("_pos > 0")
+    within = placed.select(F.get("_cut", F.col("_pos") - 1).alias("first_token"), "second_token")
+    ends = rows.where(F.size("_cut") > 0).select(
+        *scope, order_col, F.get("_cut", F.lit(0)).alias("_first"), F.get("_cut", F.size("_cut") - 1).alias("_last")
     )
-    earlier = Window.partitionBy(*scope, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_line = per_line.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
-    exploded = per_line.select("_toks", "_prev", F.posexplode("_toks").alias("_pos", "second_token"))
-    partner = F.when(F.col("_pos") == 0, F.col("_prev")).otherwise(F.get(F.col("_toks"), F.col("_pos") - 1))
-    within = exploded.select(partner.alias("first_token"), "second_token").where(F.col("first_token").isNotNull())
-    summaries = bucket_summaries(lines, first, last, order_col, scope, bucket_size)
-    return within.unionByName(boundary_pairs(summaries, scope, bucket_size, levels))
+    return within.unionByName(pairs_between_lines(ends, order_col, scope, bucket_size, levels))
 
 
 PAIR_TYPE = "array<struct<first_token:string,second_token:string>>"
@@ -211,22 +175,14 @@ def selected_pairs(
     ``first`` and ``last`` are the line's first and last token (null when it has none).
     Pairs across lines are every (last token of the previous line with tokens, first
     token of the line), in corpus order within the scope; filter them as needed.  Useful
-    when only a few in-line pairs matter, so that the other tokens never become rows.
+    when only a few in-line pairs matter, so that the other tokens never leave the scan.
     """
     scope = list(scope_cols)
-    ordered = bucketed_lines(lines, order_col, scope, bucket_size, dedupe)
-    per_line = ordered.select(
-        *scope, "_bucket", order_col, first.alias("_first"), last.alias("_last"), inline.cast(PAIR_TYPE).alias("_pairs")
-    )
-    earlier = Window.partitionBy(*scope, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_line = per_line.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
-    cross = F.struct(F.col("_prev").alias("first_token"), F.col("_first").alias("second_token"))
-    both = F.col("_prev").isNotNull() & F.col("_first").isNotNull()
-    empty = F.array().cast(PAIR_TYPE)
-    pairs = F.concat(F.when(both, F.array(cross)).otherwise(empty), F.coalesce(F.col("_pairs"), empty))
-    within = per_line.select(F.inline(pairs))
-    summaries = bucket_summaries(lines, first, last, order_col, scope, bucket_size)
-    return within.unionByName(boundary_pairs(summaries, scope, bucket_size, levels))
+    cut = F.struct(inline.cast(PAIR_TYPE).alias("pairs"), first.alias("first"), last.alias("last"))
+    rows = _cut_lines(lines, cut, order_col, scope, dedupe)
+    within = rows.select(F.inline("_cut.pairs"))
+    ends = rows.where("_cut.first is not null").select(*scope, order_col, F.col("_cut.first").alias("_first"), F.col("_cut.last").alias("_last"))
+    return within.unionByName(pairs_between_lines(ends, order_col, scope, bucket_size, levels))
 
 
 def prefix_sum(
