@@ -177,9 +177,13 @@ def word_article_frequency(lines: DataFrame, article: str = "article_id") -> Dat
 
 
 def approx_vocabulary_by_shard(lines: DataFrame, shard: str = "shard", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct kept tokens per shard (relative error ``rsd``)."""
-    rows = token_rows(lines, lower=True, pattern=T.KEPT_PATTERN, keep=[shard])
-    return rows.groupBy(shard).agg(F.approx_count_distinct("token", rsd).cast("long").alias("distinct_tokens"))
+    """HyperLogLog++ estimate of distinct kept tokens per shard (relative error ``rsd``).
+
+    A shard whose lines hold no kept token has the estimate 0.
+    """
+    # The null that stands for a line without tokens is not counted, but keeps its shard.
+    tokens = F.explode_outer(T.tokens_matching(F.lower("text"), T.KEPT_PATTERN)).alias("token")
+    return lines.select(shard, tokens).groupBy(shard).agg(F.approx_count_distinct("token", rsd).cast("long").alias("distinct_tokens"))
 
 
 def frequent_words_by_category(

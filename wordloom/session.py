@@ -103,4 +103,4 @@ def materialize(df, name: str):
     if (stored := _stored.get()) is not None:
         stored.append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # the schema is known, so no job has to find it
