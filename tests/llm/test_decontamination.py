@@ -41,3 +41,14 @@ def test_whole_documents(spark, sf_mid):
     assert planted and planted <= leaks
     common = set().union(*(grams(w, 8) for w in items.values()))
     assert all(grams(docs[d], 8) & common for d in leaks)
+
+
+def test_short_and_number_heavy_items(spark):
+    """Made-up questions that have no telling template are found word for word."""
+    total = "Add 12, 7, 9.5, 31, 8, 44, 2, 19, 63, 5, 70, 11, 28, 90, 6, 3, 15 and 21"
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, total), (3, "Who?"), (4, None)], "item_id int, text string")
+    other = total.replace("9.5", "95").replace("63", "64").replace("44", "45").replace("90", "91")
+    texts = ["He asked: what is the Capital of France? Paris.", f"Sums. {total}.", other, "What is the capital of Spain?", "who?", "", None]
+    docs = spark.createDataFrame([*enumerate(texts), (1, texts[1]), (None, texts[0])], "doc_id int, text string")
+    found = contaminated_passages(docs, items).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 2, 6, 0), (1, 2, 1, 20, 0)]

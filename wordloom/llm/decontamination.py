@@ -5,7 +5,9 @@ sentence become typed placeholders, case and punctuation go.  Windows of templat
 are hashed and joined with those of the benchmark.  Windows on one diagonal of a document
 and an item form a passage; its slots are then compared: a passage counts only if, all
 through it or in a stretch that is long enough by itself, every value of the item always
-became the same value in the document.  Everything is expressed in DataFrame functions.
+became the same value in the document.  Items too short for a window, or so full of numbers
+that their template says little, are sought by their exact words instead.  Everything is
+expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from wordloom.session import materialize
 
 WINDOW = 8  # words; a power of two, see _window_hashes
+LEAST_WORDS = 4  # shorter items cannot be told from ordinary language
 BROADCAST_WINDOWS = 500_000  # about 16 MB
 UNITS = "kg|mg|g|km|cm|mm|m|miles|mile|feet|foot|inches|inch|litres|liters|ml|l|hours|hour|minutes|minute|seconds|days|years|dollars|euros|pounds|percent"
 NUMBER, NAME, UNIT = "0", "1", "2"
@@ -68,6 +71,36 @@ CONSISTENT_WORDS = """
         found -> greatest(found.longest, size(alike) - found.start))"""
 
 
+def exact_words(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation other than that inside numbers."""
+    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s.,]+|(?<!\p{Nd})[.,]|[.,](?!\p{Nd})", "")
+    return F.filter(F.split(text, r"\s+"), lambda word: word != "")
+
+
+def _exact_passages(docs: DataFrame, items: DataFrame, min_words: int, min_share: float, text: str) -> DataFrame | None:
+    """Passages with the exact words of `items`, or None if there are no items to seek."""
+    words = items.select("item_id", exact_words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+    words = words.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    # Windows have from LEAST_WORDS to WINDOW words, so this is a handful of numbers.
+    lengths = [row.length for row in words.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    windows = "transform(sequence(0, size(words) - length), at -> named_struct('at', at, 'window', xxhash64(length, slice(words, at + 1, length))))"
+    sought = words.select("item_id", F.size("words").alias("item_words"), F.inline(F.expr(windows)).alias("item_at", "window"))
+    sought = materialize(sought, "exact-windows")
+    side = F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
+    texts = docs.where("doc_id is not null").select("doc_id", exact_words(F.col(text)).alias("words"))
+    found = texts.withColumn("length", F.explode(F.array(*map(F.lit, sorted(lengths))))).where("size(words) >= length")
+    passages = (
+        found.select("doc_id", "length", F.inline(F.expr(windows)))
+        .join(side, "window")
+        .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.min("at").alias("first_word"), (F.max("at") - F.min("at") + F.first("length")).alias("n_words"))
+    )
+    enough = F.col("n_words") >= F.least(F.lit(min_words), min_share * F.col("item_words"))
+    return passages.where(enough).select("doc_id", "item_id", "first_word", "n_words", F.lit(0).alias("changed_slots"))
+
+
 def contaminated_passages(
     docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_share: float = 0.5, text: str = "text"
 ) -> DataFrame:
@@ -76,9 +109,9 @@ def contaminated_passages(
     A passage counts if it covers `min_words` words or the share `min_share` of an item;
     if its values contradict each other, a stretch of it without contradiction must do so.
     Returns `doc_id`, `item_id`, `first_word` and `n_words` in template words, and
-    `changed_slots`.  Items shorter than a window are too short to tell from ordinary
-    language and match nothing, as do null texts and rows without an id.  Repeated rows
-    give their passages once.
+    `changed_slots`.  An item without a window that has enough plain words is found by its
+    exact words, values included; one of fewer than `LEAST_WORDS` words matches nothing, as
+    do null texts and rows without an id.  Repeated rows give their passages once.
     """
     items = benchmark.select("item_id", template_words(F.col("text")).alias("words"))
     literal = f"size(filter(slice(words, at + 1, {WINDOW}), word -> word not in ('{NUMBER}', '{NAME}', '{UNIT}'))) >= {WINDOW // 2}"
@@ -109,7 +142,7 @@ def contaminated_passages(
     )
     slots = F.expr("filter(transform(alike, (pair, at) -> named_struct('at', at, 'item', pair.item, 'doc', pair.doc)), slot -> contains(slot.item, '='))")
     enough = F.expr(CONSISTENT_WORDS) >= F.least(F.lit(min_words), min_share * F.col("item_words"))
-    return (
+    templated = (
         docs.select("doc_id", F.col(text).alias("text"))
         .join(passages, "doc_id")
         .withColumn("doc_words_valued", template_words(F.col("text"), values=True))
@@ -122,6 +155,8 @@ def contaminated_passages(
         .select("doc_id", "item_id", "first_word", "n_words", F.size(F.filter("slots", lambda pair: pair["item"] != pair["doc"])).alias("changed_slots"))
         .distinct()
     )
+    exact = _exact_passages(docs, benchmark.join(sought, "item_id", "left_anti"), min_words, min_share, text)
+    return templated if exact is None else templated.unionByName(exact)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
