@@ -84,6 +84,8 @@ class ByteBPE:
         self.tokens = tokens
         self.whole = whole or PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
+        # Ranks of all tokens of two bytes, by those bytes, as every merge starts from them.
+        self.byte_pairs = [self.ranks.get(bytes((one, other)), -1) for one in range(256) for other in range(256)]
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -98,10 +100,11 @@ class ByteBPE:
         bits = (n + 1).bit_length()
         low = (1 << bits) - 1
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        heap = []
-        for i in range(n - 1):
-            if (rank := rank_of(piece[i : i + 2])) is not None:
-                heap.append((rank << bits | i) << bits | i + 2)
+        heap = [
+            (rank << bits | i) << bits | i + 2
+            for i, (one, other) in enumerate(zip(piece, piece[1:]))
+            if (rank := self.byte_pairs[one << 8 | other]) >= 0
+        ]
         heapq.heapify(heap)
         while heap:
             entry = pop(heap)
