@@ -31,6 +31,14 @@ def test_values_decide_per_stretch(spark):
     assert found(spark, [mixed, same], [(1, same)]) == {1: 0}
 
 
+def test_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Anna has 3 pears. Ben has 7 plums."
+    renamed = "Maria has 6 apples. John has 9 pears. Eve has 2 plums."
+    inside = "We know that Maria has 6 apples, John has 9 pears, Eve has 2 plums."
+    other = "Maria sold 6 apples. John found 9 pears. Eve lost 2 plums."
+    assert found(spark, [item, renamed, inside, other, item.lower()], [(1, item)]) == {0: 0, 1: 6, 2: 6, 4: 0}
+
+
 def test_whole_documents(spark, sf_mid):
     read = lambda t, i: {r[i]: re.findall(r"\S+", r.text) for r in spark.read.parquet(f"{sf_mid}/{t}.parquet").collect()}
     docs, items = read("documents", "doc_id"), read("benchmark", "item_id")

@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also when their numbers and names were changed.
 
 Texts are brought to a template: numbers, units after them and capitalised words inside a
-sentence become typed placeholders, case and punctuation go.  Windows of template words
-are hashed and joined with those of the benchmark.  Windows on one diagonal of a document
+sentence become typed placeholders, case and punctuation go.  The capitalised word that
+opens a sentence may be a name or not, so windows with one are hashed in both readings.
+Windows of template words are joined with those of the benchmark.  Windows on one diagonal of a document
 and an item form a passage; its slots are then compared: a passage counts only if, all
 through it or in a stretch that is long enough by itself, every value of the item always
 became the same value in the document.  Items too short for a window, or so full of numbers
@@ -24,14 +25,17 @@ LEAST_WORDS = 4  # shorter items cannot be told from ordinary language
 BROADCAST_WINDOWS = 500_000  # about 16 MB
 UNITS = "kg|mg|g|km|cm|mm|m|miles|mile|feet|foot|inches|inch|litres|liters|ml|l|hours|hour|minutes|minute|seconds|days|years|dollars|euros|pounds|percent"
 NUMBER, NAME, UNIT = "0", "1", "2"
+OPENER = "3="  # stands before a word that may be a name
 _MIDDLE_NAME = r"\p{Lu}(?<=[\p{L}\p{N},;]\s\p{Lu})\p{L}*"
+_OPENER = r"(?<![\p{L}\p{N}=])(\p{Lu}\p{L}*)"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
     """The template of a text as an array of words.
 
-    With `values`, each placeholder is followed by = and what it stands for; both forms
-    have the same number of words in the same places.
+    A capitalised word that opens a sentence follows the mark `OPENER`.  With `values`, it
+    is a name, and each placeholder is followed by = and what it stands for; both forms have
+    the same number of words in the same places.
     """
     keep = (lambda mark, group: f"{mark}=${group}") if values else (lambda mark, _: mark)
     text = F.translate(text, "=", "")
@@ -39,6 +43,7 @@ def template_words(text: Column, values: bool = False) -> Column:
     number = f"{NUMBER}=[\\p{{Nd}}.,]*" if values else NUMBER
     text = F.regexp_replace(text, rf"({number}) ?({UNITS})\b", f"$1 {keep(UNIT, 2)}")
     text = F.regexp_replace(text, f"({_MIDDLE_NAME})", keep(NAME, 1))
+    text = F.regexp_replace(text, _OPENER, f"{NAME}=$1" if values else f"{OPENER}$1")
     text = F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\s=]+", ""))
     return F.filter(F.split(text, r"\s+"), lambda word: word != "")
 
@@ -46,17 +51,23 @@ def template_words(text: Column, values: bool = False) -> Column:
 def _windows(texts: DataFrame, columns: list[str]) -> DataFrame:
     """One row per window of `WINDOW` words: `columns`, `at` (its first word) and `window` (its hash).
 
+    A window with sentence openers has a second row, `named`, in which they are names.
     Hashes of neighbouring runs are joined pairwise, so each pass doubles their length.
     """
-    hashed = texts.select(*columns, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    opens = lambda word: F.startswith(word, F.lit(OPENER))
+    plain = F.transform("words", lambda word: F.xxhash64(F.when(opens(word), F.substr(word, F.lit(len(OPENER) + 1))).otherwise(word)))
+    named = F.transform("words", lambda word: F.xxhash64(F.when(opens(word), NAME).otherwise(word)))
+    hashed = texts.select(*columns, F.zip_with(plain, named, lambda a, b: F.struct(a.alias("plain"), b.alias("named"))).alias("hashes"))
     length = 1
     while length < WINDOW:
         left = F.expr(f"slice(hashes, 1, greatest(size(hashes) - {length}, 0))")
         right = F.expr(f"slice(hashes, {length + 1}, greatest(size(hashes) - {length}, 0))")
-        hashed = hashed.withColumn("hashes", F.zip_with(left, right, lambda a, b: F.xxhash64(a, b)))
+        joined = lambda a, b: F.struct(*(F.xxhash64(a[form], b[form]).alias(form) for form in ("plain", "named")))
+        hashed = hashed.withColumn("hashes", F.zip_with(left, right, joined))
         length *= 2
     # The outer form, since Spark would filter on the array's size and compute it all twice.
-    return hashed.select(*columns, F.posexplode_outer("hashes").alias("at", "window")).where("window is not null")
+    forms = "inline(array(named_struct('window', both.plain, 'named', false), named_struct('window', nullif(both.named, both.plain), 'named', true)))"
+    return hashed.select(*columns, F.posexplode_outer("hashes").alias("at", "both")).select(*columns, "at", F.expr(forms)).where("window is not null")
 
 
 # For each slot, where a stretch that holds it can begin: after the last slot before it in
@@ -114,9 +125,10 @@ def contaminated_passages(
     do null texts and rows without an id.  Repeated rows give their passages once.
     """
     items = benchmark.select("item_id", template_words(F.col("text")).alias("words"))
-    literal = f"size(filter(slice(words, at + 1, {WINDOW}), word -> word not in ('{NUMBER}', '{NAME}', '{UNIT}'))) >= {WINDOW // 2}"
+    literal = f"""size(filter(slice(words, at + 1, {WINDOW}),
+        word -> word not in ('{NUMBER}', '{NAME}', '{UNIT}') and not (named and startswith(word, '{OPENER}')))) >= {WINDOW // 2}"""
     sought = materialize(
-        _windows(items, ["item_id", "words"]).where(literal).select("item_id", F.col("at").alias("item_at"), "window"), "benchmark-windows"
+        _windows(items, ["item_id", "words"]).where(literal).select("item_id", F.col("at").alias("item_at"), "window").distinct(), "benchmark-windows"
     )
     # A benchmark is small next to a corpus; one that is not goes through a shuffle.
     side = F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
@@ -125,7 +137,7 @@ def contaminated_passages(
         _windows(texts, ["doc_id"])
         .join(side, "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("at").alias("first_word"), (F.max("at") - F.min("at") + WINDOW).alias("n_words"), F.count("*").alias("hits"))
+        .agg(F.min("at").alias("first_word"), (F.max("at") - F.min("at") + WINDOW).alias("n_words"))
     )
     sizes = items.select("item_id", F.size("words").alias("item_words"))
     long_enough = (F.col("n_words") >= min_words) | (F.col("n_words") >= min_share * F.col("item_words"))
@@ -137,7 +149,7 @@ def contaminated_passages(
             zip_with(
                 slice(item_words_valued, first_word - shift + 1, n_words),
                 slice(doc_words_valued, first_word + 1, n_words),
-                (a, b) -> named_struct('item', a, 'doc', b)),
+                (a, b) -> named_struct('item', a, 'doc', if(substring_index(a, '=', -1) = substring_index(b, '=', -1), a, b))),
             pair -> substring_index(pair.item, '=', 1) = substring_index(pair.doc, '=', 1))"""
     )
     slots = F.expr("filter(transform(alike, (pair, at) -> named_struct('at', at, 'item', pair.item, 'doc', pair.doc)), slot -> contains(slot.item, '='))")
