@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,26 @@ def test_decoding_corrects_wrong_bits(spark):
         assert model.languages[best[0]] == lang
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    """Made-up texts: one language has thirty texts among thousands, another thousands of copies of a misleading one."""
+    rows = [(f"the and of {i} which that", "en") for i in range(3000)] + [(f"los una que por {i} vez los dos", "es") for i in range(30)]
+    rows += [("the and of which that", "fr")] * 3000 + [(f"les une des {i} dans pour", "fr") for i in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = train(docs, sample=100)
+    texts = spark.createDataFrame([("que los dos una vez",), ("dans les une pour des",), ("that and which the of",)], "text string")
+    assert {r.text[:4]: r.lang_pred for r in identify(texts, model).collect()} == {"que ": "es", "dans": "fr", "that": "en"}
+
+
+def test_decoding_takes_the_codeword_of_least_loss(spark):
+    model = train(spark.createDataFrame([("aa bb", "a"), ("cc dd", "b"), ("ee ff", "c"), ("gg hh", "d")], "text string, lang string"))
+    margins = np.random.default_rng(3).normal(size=(50, model.code.shape[1]))
+    best, score, _ = model.decode(margins, np.full(50, 9))
+    for row, found, share in zip(margins, best, score):
+        loss = [sum(t * math.log1p(math.exp(-bit * 3 * m)) for bit, m, t in zip(word, row, model.trust)) for word in model.code.tolist()]
+        assert found == loss.index(min(loss))
+        assert math.isclose(share, math.exp(-min(loss)) / sum(math.exp(-x) for x in loss), rel_tol=1e-6)
+
+
 def test_odd_rows(spark):
     labelled = spark.createDataFrame([("the and", "en"), ("der und", "de"), (None, "de"), ("x", None)], "text string, lang string")
     texts = [None, "", "12 !?", "the", "漢字", "und " * 9000]

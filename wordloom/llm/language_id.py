@@ -96,20 +96,25 @@ class LanguageModel:
         return loss.argmin(1), ranked[:, -1], close
 
 
-def train(labelled: DataFrame, sample: int = 20_000, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn the classifiers from about `sample` texts with a language, chosen by a hash of the text.
+def train(labelled: DataFrame, sample: int = 5_000, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Learn the classifiers from about `sample` different texts of each language, chosen by a hash of the text.
 
-    n-grams are counted by Spark per language and bucket; only these counts, of a fixed
-    number for each language, reach the driver.  Rows without a text or language are
-    ignored.
+    A language with fewer texts is learned from all of them, however common the others are,
+    and copies count once.  n-grams are counted by Spark per language and bucket; only
+    these counts, of a fixed number for each language, reach the driver.  Rows without a
+    text or language are ignored.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("key")
+    )
+    sizes = {r.lang: r.texts for r in rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()}
+    languages = sorted(sizes)
     if not languages:
         return LanguageModel([], codewords(0), np.zeros((0, 1)), np.ones(1))
-    total = labelled.where(F.col(lang).isNotNull()).count()
-    share = min(1.0, sample / max(total, 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The count of texts may be a few per cent off; small languages are taken whole all the same.
+    shares = {name: 1_000_000 if size <= sample else 1_000_000 * sample // size for name, size in sizes.items()}
+    share = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))[F.col("lang")]
+    rows = rows.where(F.pmod("key", F.lit(1_000_000)) < share).dropDuplicates(["lang", "key"]).select("text", "lang")
 
     def counted(piece: pa.RecordBatch) -> pa.RecordBatch:
         offsets, grams = _grams(piece.column(0))
