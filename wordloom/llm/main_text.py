@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wordloom.llm.batches import map_texts
-from wordloom.llm.words import pieces
 from wordloom.session import materialize
 
 ENTRY = re.compile(
@@ -47,8 +46,10 @@ SURE_SHARE = 0.9  # of the alignments of a template block, those that find the s
 SURE_PAGES, SURE_PAGES_IN_ARTICLE = 2, 8
 GROUP_PAGES = 500  # pages of a host that one task puts in order
 TABLE_CELLS = 1_000_000
-KNOWN_SIZES = 1_000_000
+KNOWN_SIZES = 200_000
 BROADCAST_BYTES = 32_000_000
+TAGS = {tag: i for i, tag in enumerate(("#root", "#text", *sorted(BLOCKS)))}
+PACKED = np.dtype([("above", "i4"), ("tag", "i1"), ("main", "?"), ("text", "i8")])
 
 
 class Block:
@@ -56,7 +57,7 @@ class Block:
 
     __slots__ = ("tag", "children", "text", "aside", "main", "links", "named", "within", "shape", "whole", "size")
 
-    def __init__(self, tag: str, aside: bool, main: bool, text: str = "", links: int = 0) -> None:
+    def __init__(self, tag: str, aside: bool, main: bool, text: str | int = "", links: int = 0) -> None:
         self.tag, self.aside, self.main, self.text = tag, aside, main, text
         self.links = links  # of a text that consists of links
         self.named = self.within = False  # has a telling name, or stands in a block that has one
@@ -332,6 +333,27 @@ def _small(table: DataFrame, size: str) -> DataFrame:
     return F.broadcast(table) if total <= BROADCAST_BYTES else table
 
 
+def pack(root: Block) -> bytes:
+    """The blocks of a page that are not left out from the start, with keys in place of texts."""
+    rows, todo = [], [(root, 0)]
+    while todo:
+        block, above = todo.pop()
+        todo += [(child, len(rows)) for child in reversed(block.children) if not child.aside]
+        rows.append((above, TAGS[block.tag], block.main, text_key(block.text) if block.text else 0))
+    return np.array(rows, PACKED).tobytes()
+
+
+def unpack(packed: bytes) -> Block:
+    """The outlined tree that `pack` wrote; the `text` of its blocks is a key."""
+    tags, blocks = list(TAGS), []
+    for above, tag, main, key in np.frombuffer(packed, PACKED).tolist():
+        block = Block(tags[tag], False, main, key)
+        if blocks:
+            blocks[above].children.append(block)
+        blocks.append(block)
+    return outlined(blocks[0])
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """Keys of the texts that are template, for each `host` of `pages` (`host`, `html`).
 
@@ -348,34 +370,41 @@ def host_templates(pages: DataFrame) -> DataFrame:
     grouped = pages.join(_small(large, "length(host) + 8"), "host", "left").select(
         "host", F.pmod(order, F.coalesce("groups", F.lit(1))).alias("group"), F.xxhash64("html", F.lit(1)).alias("order"), "html"
     )
-    grouped = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "order")
+
+    def packed(piece: pa.RecordBatch) -> pa.RecordBatch:
+        trees = pa.array([pack(parse(page)) for page in piece.column(3).to_pylist()], pa.binary())
+        return pa.RecordBatch.from_arrays([*piece.columns[:3], trees], names=["host", "group", "order", "tree"])
+
+    # Only the packed trees are shuffled, not the pages.
+    trees = map_texts(grouped, packed, "host string, group long, order long, tree binary", "html")
+    trees = trees.repartition("host", "group").sortWithinPartitions("host", "group", "order")
     names = ["host", "key", "seen", "same"]
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, tree, sizes = None, None, {}
         for batch in batches:
-            for piece in pieces(batch, "html"):
+            for start in range(0, batch.num_rows, GROUP_PAGES):
                 rows = []
-                for host, group, _, page in zip(*(column.to_pylist() for column in piece.columns)):
-                    last, tree = tree, outlined(parse(page))
+                for host, group, _, page in zip(*(column.to_pylist() for column in batch.slice(start, GROUP_PAGES).columns)):
+                    last, tree = tree, unpack(page)
                     if before == (host, group):
                         rows += ((host, *row) for row in _evidence(last, tree, sizes))
                     before = host, group
                     if len(sizes) > KNOWN_SIZES:
                         sizes.clear()
                 columns = zip(*rows) if rows else [[]] * 4
-                kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    counts = grouped.mapInArrow(aligned, "host string, key long, seen long, same long").groupBy("host", "key").agg(F.sum("seen").alias("seen"), F.sum("same").alias("same"))
+    counts = trees.mapInArrow(aligned, "host string, key long, seen long, same long").groupBy("host", "key").agg(F.sum("seen").alias("seen"), F.sum("same").alias("same"))
     sure = counts.where(f"same >= {SURE_PAGES} and same >= {SURE_SHARE} * seen")
     in_article = F.collect_list(F.when(F.col("same") >= SURE_PAGES_IN_ARTICLE, F.col("key")))
     return materialize(sure.groupBy("host").agg(F.collect_list("key").alias("template"), in_article.alias("in_article")), "host-templates")
 
 
 def _evidence(one: Block, other: Block, sizes: dict[tuple[int, int], int]) -> Iterator[tuple[int, int, int]]:
-    """Text keys of the aligned blocks of two pages, how often each was seen, and how often unchanged."""
-    pairs = [(a, b) for a, b in match(one, other, sizes) if not a.aside]
+    """Text keys of the aligned blocks of two unpacked pages, how often each was seen, and how often unchanged."""
+    pairs = match(one, other, sizes)
     hearts = [(a, b) for a, b in pairs if a.main]
     pairs = hearts or pairs
     same = sum(a.text == b.text for a, b in pairs)
@@ -383,10 +412,10 @@ def _evidence(one: Block, other: Block, sizes: dict[tuple[int, int], int]) -> It
         return
     for a, b in pairs:
         if a.text == b.text:
-            yield text_key(a.text), 1, 1
+            yield a.text, 1, 1
         else:
-            yield text_key(a.text), 1, 0
-            yield text_key(b.text), 1, 0
+            yield a.text, 1, 0
+            yield b.text, 1, 0
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
