@@ -27,7 +27,7 @@ UNITS = "kg|mg|g|km|cm|mm|m|miles|mile|feet|foot|inches|inch|litres|liters|ml|l|
 NUMBER, NAME, UNIT = "0", "1", "2"
 OPENER = "3="  # stands before a word that may be a name
 _MIDDLE_NAME = r"\p{Lu}(?<=[\p{L}\p{N},;]\s\p{Lu})\p{L}*"
-_OPENER = r"(?<![\p{L}\p{N}=])(\p{Lu}\p{L}*)"
+_OPENER = r"(\p{Lu}(?<![\p{L}\p{N}=]\p{Lu})\p{L}*)"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
@@ -54,20 +54,22 @@ def _windows(texts: DataFrame, columns: list[str]) -> DataFrame:
     A window with sentence openers has a second row, `named`, in which they are names.
     Hashes of neighbouring runs are joined pairwise, so each pass doubles their length.
     """
-    opens = lambda word: F.startswith(word, F.lit(OPENER))
-    plain = F.transform("words", lambda word: F.xxhash64(F.when(opens(word), F.substr(word, F.lit(len(OPENER) + 1))).otherwise(word)))
-    named = F.transform("words", lambda word: F.xxhash64(F.when(opens(word), NAME).otherwise(word)))
-    hashed = texts.select(*columns, F.zip_with(plain, named, lambda a, b: F.struct(a.alias("plain"), b.alias("named"))).alias("hashes"))
+    marked = F.array_join("words", " ")
+    forms = {"plain": F.replace(marked, F.lit(OPENER), F.lit("")), "named": F.regexp_replace(marked, f"{OPENER}\\S+", NAME)}
+    hashed = texts.select(*columns, *(F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias(form) for form, text in forms.items()))
     length = 1
     while length < WINDOW:
-        left = F.expr(f"slice(hashes, 1, greatest(size(hashes) - {length}, 0))")
-        right = F.expr(f"slice(hashes, {length + 1}, greatest(size(hashes) - {length}, 0))")
-        joined = lambda a, b: F.struct(*(F.xxhash64(a[form], b[form]).alias(form) for form in ("plain", "named")))
-        hashed = hashed.withColumn("hashes", F.zip_with(left, right, joined))
+        joined = {}
+        for form in forms:
+            left = F.expr(f"slice({form}, 1, greatest(size({form}) - {length}, 0))")
+            right = F.expr(f"slice({form}, {length + 1}, greatest(size({form}) - {length}, 0))")
+            joined[form] = F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
+        hashed = hashed.withColumns(joined)
         length *= 2
+    both = F.arrays_zip("plain", "named")
     # The outer form, since Spark would filter on the array's size and compute it all twice.
-    forms = "inline(array(named_struct('window', both.plain, 'named', false), named_struct('window', nullif(both.named, both.plain), 'named', true)))"
-    return hashed.select(*columns, F.posexplode_outer("hashes").alias("at", "both")).select(*columns, "at", F.expr(forms)).where("window is not null")
+    rows = "inline(array(named_struct('window', both.plain, 'named', false), named_struct('window', nullif(both.named, both.plain), 'named', true)))"
+    return hashed.select(*columns, F.posexplode_outer(both).alias("at", "both")).select(*columns, "at", F.expr(rows)).where("window is not null")
 
 
 # For each slot, where a stretch that holds it can begin: after the last slot before it in
