@@ -84,3 +84,24 @@ def test_hourly_counts_accept_late_lines(spark, scratch):
         (hour - dt.timedelta(days=2), "charlie"): 1,
         (hour - dt.timedelta(days=2), "alpha"): 1,
     }
+
+
+def test_neighbour_batches_store_their_own_lines_only(spark, scratch):
+    from wordloom.sources import snapshots
+    from wordloom.streaming import corpus as S
+
+    def line(i, text):
+        return (i, "AA", "wiki_00", i, 1, text, dt.datetime(2024, 3, 1))
+
+    # made-up lines; line 1 is delivered again in the second batch
+    folder = f"{scratch}/in"
+    for rows in ([line(1, "alpha bravo")], [line(1, "alpha bravo"), line(2, "bravo alpha")], [line(3, None)]):
+        spark.createDataFrame(rows, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    got = S.run_neighbour_counts(S.read_line_stream(spark, folder, 1), f"{scratch}/ck", f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == [("alpha", "bravo", 2), ("bravo", "alpha", 2)]
+    stored = snapshots.read_batches(spark, f"{scratch}/out")
+    assert {r["count"] for r in stored.collect()} == {1}
+    # ids are kept on disk, and the session's own setting is as before
+    with open(f"{scratch}/ck/offsets/0") as f:
+        assert "RocksDB" in f.read()
+    assert spark.conf.get(S.STATE_STORE, None) is None

@@ -6,7 +6,8 @@ half-written one) therefore makes every sink here idempotent: a replayed batch r
 exactly what it wrote before.
 
 * ``<root>/batch=<id>`` - rows emitted by one micro-batch (update-mode aggregates);
-  :func:`latest_per_key` reads the newest row of every key.
+  :func:`latest_per_key` reads the newest row of every key, :func:`total_per_key` adds up
+  batches that hold only their own counts.
 * ``<root>/v=<n>`` - complete snapshots of a table; :func:`latest_snapshot` finds the
   newest complete one (a ``_SUCCESS`` marker is written last).
 """
@@ -80,3 +81,8 @@ def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str], schema:
     cols = [c for c in rows.columns if c not in (*keys, "batch")]
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def total_per_key(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The sum of every key's ``count`` over all batches."""
+    return read_batches(spark, root, schema).groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
