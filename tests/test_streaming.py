@@ -105,3 +105,27 @@ def test_neighbour_batches_store_their_own_lines_only(spark, scratch):
     with open(f"{scratch}/ck/offsets/0") as f:
         assert "RocksDB" in f.read()
     assert spark.conf.get(S.STATE_STORE, None) is None
+
+
+def test_pair_batches_store_what_their_own_lines_add(spark, scratch):
+    from wordloom.sources import snapshots
+    from wordloom.streaming import corpus as S
+
+    def line(i, text, file="wiki_00"):
+        return (i, "AA", file, i, 1, text, dt.datetime(2024, 3, 1))
+
+    # made-up lines; line 2 comes last and parts the pair that lines 1 and 3 would make
+    batches = [
+        [line(1, "alpha bravo of charlie"), line(3, "delta")],
+        [line(3, "delta"), line(4, "of"), line(5, "alpha bravo"), line(6, "other", "wiki_01")],
+        [line(2, "extra 77")],
+    ]
+    folder = f"{scratch}/in"
+    for rows in batches:
+        spark.createDataFrame(rows, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    got = S.run_pair_counts(S.read_line_stream(spark, folder, 1), f"{scratch}/ck", f"{scratch}/out")
+    tokens = "alpha bravo charlie extra 77 delta alpha bravo".split()
+    expected = {pair: list(zip(tokens, tokens[1:])).count(pair) for pair in zip(tokens, tokens[1:])}
+    assert {(r.first_token, r.second_token): r["count"] for r in got.collect()} == expected
+    # one row for each line with tokens and each different pair inside the lines of a batch
+    assert snapshots.read_batches(spark, f"{scratch}/out").count() == 5 + 4
