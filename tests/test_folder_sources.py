@@ -149,3 +149,15 @@ def test_wide_stripes_in_segments(spark):
     assert joined == whole and len(whole["hub"]) == 3001
     assert [tuple(r) for r in stripe_entries(segments, "hub", "other").collect()] == [("hub", "other", 1)]
     assert stripe_entries(segments, "hub").count() == 3001
+
+
+def test_tasks_of_segments_follow_the_lines(spark, monkeypatch):
+    from wordloom.operators import cooccurrence as C
+
+    key, seen, place = "spark.sql.shuffle.partitions", [], C.ranking.with_position
+    before = spark.conf.get(key)
+    monkeypatch.setattr(C.ranking, "with_position", lambda *a, **k: seen.append(spark.conf.get(key)) or place(*a, **k))
+    monkeypatch.setattr(C, "LINES_PER_TASK", 10, raising=False)
+    lines = spark.range(300).selectExpr("'hub token' as text")
+    assert [tuple(r) for r in neighbour_stripe_segments(lines).select("token", "neighbours").collect()] in ([("hub", 1), ("token", 0)], [("token", 0), ("hub", 1)])
+    assert seen == ["30"] and spark.conf.get(key) == before

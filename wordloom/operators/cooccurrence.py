@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from wordloom.functions import tokens as T
 from wordloom.operators import ranking
 from wordloom.operators.sequence import DEFAULT_BUCKET, consecutive_pairs, prefix_sum, selected_pairs
+from wordloom.session import materialize, small_tasks, temporary_tables
 from wordloom.sources.tables import distinct_by
 
 ORDER = "line_id"
+LINES_PER_TASK = 100_000
 
 
 def _line_tokens(text: str = "text", lower: bool = False, pattern: str | None = None) -> Column:
@@ -249,27 +251,35 @@ def neighbour_stripe_segments(lines: DataFrame, segment_size: int = 10_000) -> D
     One row per segment: ``token``, ``segment`` (from 1), ``neighbours`` (how many the whole
     stripe has), ``first_neighbour``, ``last_neighbour`` and the ``stripe`` between them.
     An ordinary token has one segment, a token without counted neighbours an empty one.
-    Entries are placed by one range-partitioned sort, so no task or row ever holds the
-    whole stripe of a frequent token.  :func:`stripe_entries` reads segments back.
+    Entries are placed by one range-partitioned sort and go straight to their segment, so no
+    task or row ever holds the whole stripe of a frequent token.  The number of tasks follows
+    the number of lines.  :func:`stripe_entries` reads segments back.
     """
-    counts = neighbour_pair_counts(lines)
-    placed = ranking.with_position_per_group(counts.where(F.col("neighbour").isNotNull()), "token", [F.asc("neighbour")])
-    segment = (F.floor((F.col("position") - 1) / segment_size) + 1).cast("int")
-    entries = F.array_sort(F.collect_list(F.struct("neighbour", "count")))
-    cut = placed.groupBy("token", segment.alias("segment")).agg(entries.alias("_entries"))
-    sizes = placed.groupBy("token").agg(F.count(F.lit(1)).alias("neighbours"))
-    # The null neighbour of a centre token stands for its possibly empty stripe.
-    alone = counts.groupBy("token").agg(F.max("neighbour").alias("_any")).where("_any is null").select(
-        "token", F.lit(1).alias("segment"), F.lit(0).cast("long").alias("neighbours"), F.array().cast("array<struct<neighbour:string,count:bigint>>").alias("_entries")
-    )
-    return cut.join(sizes, "token").unionByName(alone).select(
-        "token",
-        "segment",
-        "neighbours",
-        F.get("_entries", F.lit(0))["neighbour"].alias("first_neighbour"),
-        F.get("_entries", F.size("_entries") - 1)["neighbour"].alias("last_neighbour"),
-        F.map_from_entries("_entries").alias("stripe"),
-    )
+    spark = lines.sparkSession
+    with temporary_tables(spark) as stored, small_tasks(spark, lines.count() // LINES_PER_TASK):
+        placed = ranking.with_position(neighbour_pair_counts(lines), [F.asc("token"), F.asc("neighbour")])
+        # Only tokens with more than one segment need their place: one in segment_size entries at most.
+        sizes = placed.groupBy("token").agg(F.count("neighbour").alias("_n"), F.max("position").alias("_last"))
+        wide = F.broadcast(sizes.where(F.col("_n") > segment_size))
+        place = F.col("position") - F.col("_last") + F.col("_n")  # from 1; the null neighbour comes before
+        segment = F.greatest(F.floor((place - 1) / segment_size) + 1, F.lit(1)).cast("int")
+        entry = F.when(F.col("neighbour").isNotNull(), F.struct("neighbour", "count"))
+        cut = placed.join(wide, "token", "left").groupBy("token", segment.alias("segment")).agg(
+            F.array_sort(F.collect_list(entry)).alias("_entries"), F.max("_n").alias("_n")
+        )
+        segments = materialize(
+            cut.select(
+                "token",
+                "segment",
+                F.coalesce("_n", F.size("_entries").cast("long")).alias("neighbours"),
+                F.get("_entries", F.lit(0))["neighbour"].alias("first_neighbour"),
+                F.get("_entries", F.size("_entries") - 1)["neighbour"].alias("last_neighbour"),
+                F.map_from_entries("_entries").alias("stripe"),
+            ),
+            "stripe-segments",
+        )
+        stored.pop()
+    return segments
 
 
 def stripe_entries(segments: DataFrame, token: str | None = None, neighbour: str | None = None) -> DataFrame:
