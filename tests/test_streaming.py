@@ -129,3 +129,28 @@ def test_pair_batches_store_what_their_own_lines_add(spark, scratch):
     assert {(r.first_token, r.second_token): r["count"] for r in got.collect()} == expected
     # one row for each line with tokens and each different pair inside the lines of a batch
     assert snapshots.read_batches(spark, f"{scratch}/out").count() == 5 + 4
+
+
+def test_text_files_that_landed_together_are_ingested_together(spark, scratch):
+    import os
+
+    from wordloom.sources import snapshots
+    from wordloom.streaming import corpus as S
+
+    def land(shard, name, text):
+        os.makedirs(f"{scratch}/in/{shard}", exist_ok=True)
+        with open(f"{scratch}/in/{shard}/{name}", "w") as f:
+            f.write(text)
+
+    def run():
+        rows = S.run_text_folder_ingest(spark, f"{scratch}/in/*", f"{scratch}/ck", f"{scratch}/table").collect()
+        return sorted(map(tuple, rows)), snapshots.versions(spark, f"{scratch}/table", "batch=")
+
+    land("AA", "wiki_00", "one\n\ntwo\n")
+    land("AA", "wiki_01", "three\n")
+    land("AB", "wiki_00", "four\nfive\n")
+    first = [("AA", "wiki_00", 1, "one"), ("AA", "wiki_00", 2, ""), ("AA", "wiki_00", 3, "two"), ("AA", "wiki_01", 1, "three"), ("AB", "wiki_00", 1, "four"), ("AB", "wiki_00", 2, "five")]
+    assert run() == (first, [0])
+    # another file lands after a stop
+    land("AC", "wiki_00", "six\n")
+    assert run() == ([*first, ("AC", "wiki_00", 1, "six")], [0, 1])

@@ -95,8 +95,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     kept, splits = _kept_in_order(scanned)
     splits = prefix_sum(splits, "_n", "_block", ["_path"], out_col="_before", bucket_size=1 << 40)
     return _numbered(kept, splits, "line_no").select(
-        F.regexp_extract("_path", r"([^/]+)/[^/]+$", 1).alias("shard"),
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        F.substring_index(F.substring_index("_path", "/", -2), "/", 1).alias("shard"),
+        F.substring_index("_path", "/", -1).alias("file_name"),
         F.col("line_no").cast("int"),
         "text",
     )
