@@ -13,7 +13,7 @@ from wordloom.sources import tables
 
 def _final_plan(df) -> str:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def test_counting_reads_two_columns_and_runs_no_python(spark, sf_small):
@@ -48,3 +48,8 @@ def test_pairs_never_shuffle_text(spark, sf_small, capsys, pairs):
     assert len(shuffled) >= 4 and not any("text#" in columns for columns in shuffled)
     plan = _final_plan(counts)
     assert "ReusedExchange" in plan and "EvalPython" not in plan
+
+
+def test_article_keywords_cut_the_text_once(spark, sf_small):
+    plan = _final_plan(C.article_keywords(spark, sf_small))
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordloom.functions import tokens as T
+from wordloom.operators import articles as A
 from wordloom.operators import cooccurrence as C
 from wordloom.operators import frequency as Fq
 
@@ -143,6 +144,21 @@ def test_neighbour_stripes_keep_every_centre(lines):
     assert long_form == {k: v for k, v in stripes.items() if v}
 
 
+def test_article_keywords_of_odd_articles(spark):
+    # Article 3 has no token to count, article 4 no text and no title; the last line belongs to none.
+    rows = [(1, "Shared apple apple"), (1, "apple"), (2, "shared 12"), (3, "a b"), (4, None), (None, "apple shared")]
+    lines = spark.createDataFrame(rows, "article_id long, text string")
+    titles = spark.createDataFrame([(1, "One"), (2, None), (9, "Nine")], "article_id long, title string")
+    got = {tuple(r) for r in A.article_keywords(lines, titles, k=2).collect()}
+    assert got == {
+        (1, "One", 1, "apple", 3, 1, 4.158883),
+        (1, "One", 2, "shared", 1, 2, 0.693147),
+        (2, None, 1, "12", 1, 1, 1.386294),
+        (2, None, 2, "shared", 1, 2, 0.693147),
+    }
+    assert A.article_keywords(lines.where("false"), titles).count() == 0
+
+
 def test_cumulative_words_over_shards(lines):
     got = {(r[0], r[1]): r[2] for r in Fq.cumulative_frequent_words(lines, 2).collect()}
     assert got == {("AA", "quick"): 2, ("AB", "quick"): 2, ("AC", "quick"): 2, ("AD", "quick"): 3, ("AD", "brown"): 2}

@@ -113,7 +113,8 @@ def article_keywords(lines: DataFrame, latest_articles: DataFrame, k: int = 10)
     """
     lines = lines.where(F.col("article_id").isNotNull())
     counts = count_tokens(lines, T.KEPT_PATTERN, lower=True, by=["article_id"])
-    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("articles"))
+    # Asking for the counts here as well lets both sides of the join share one pass over the text.
+    spread = counts.groupBy("token").agg(F.count_if(F.col("count") > 0).alias("articles"))
     total = lines.select("article_id").distinct().agg(F.count(F.lit(1)).alias("n"))
     scored = counts.join(spread, "token").withColumn(
         "score", F.round(F.col("count") * F.log(total.scalar() / F.col("articles")), 6)
