@@ -8,6 +8,7 @@ import pytest
 
 from wordloom.operators import cooccurrence, frequency
 from wordloom.plans import corpus as C
+from wordloom.session import materialize
 from wordloom.sources import tables
 
 
@@ -53,3 +54,12 @@ def test_pairs_never_shuffle_text(spark, sf_small, capsys, pairs):
 def test_article_keywords_cut_the_text_once(spark, sf_small):
     plan = _final_plan(C.article_keywords(spark, sf_small))
     assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
+
+
+def test_text_folders_are_cut_once_for_tokens_and_pairs(spark, scratch, monkeypatch):
+    spark.createDataFrame([("alpha bravo",), ("Bravo 12",)], "value string").write.text(f"{scratch}/texts")
+    stored = []
+    monkeypatch.setattr(C, "materialize", lambda df, name: stored.append(df) or materialize(df, name))
+    C.text_folder_counts(spark, f"{scratch}/texts")
+    plan = _final_plan(stored[0])
+    assert len(re.findall("regexp_extract_all", plan)) == 1

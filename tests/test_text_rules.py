@@ -144,6 +144,13 @@ def test_neighbour_stripes_keep_every_centre(lines):
     assert long_form == {k: v for k, v in stripes.items() if v}
 
 
+def test_token_counts_drop_copies_of_lines(spark):
+    rows = [(1, "Quick quick 12"), (2, "Quick quick 12"), (1, "Quick quick 12"), (3, None), (4, ""), (4, ""), (5, " - ")]
+    lines = spark.createDataFrame(rows, "line_id long, text string").repartition(3)
+    assert _counts(Fq.token_counts(lines, dedupe=True), "token", "count") == {"quick": 4, "12": 2}
+    assert _counts(Fq.token_counts(lines), "token", "count") == {"quick": 6, "12": 3}
+
+
 def test_article_keywords_of_odd_articles(spark):
     # Article 3 has no token to count, article 4 no text and no title; the last line belongs to none.
     rows = [(1, "Shared apple apple"), (1, "apple"), (2, "shared 12"), (3, "a b"), (4, None), (None, "apple shared")]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions import tokens as T
 from wordloom.operators import ranking
+from wordloom.operators.sequence import cut_lines
 
 RULES = {"space": T.space_tokens, "whitespace": T.whitespace_tokens}
 
@@ -26,16 +27,20 @@ def token_rows(
     lower: bool = False,
     pattern: str | None = None,
     keep: Sequence[str] = (),
+    dedupe: bool = False,
 ) -> DataFrame:
     """One row per token occurrence (column ``token``), optionally only those of a class.
 
     With a class pattern, the matching tokens are extracted by one scan of each line, so
-    rejected tokens never become rows.
+    rejected tokens never become rows.  With ``dedupe``, copies of a ``line_id`` are dropped
+    the way the pairing jobs drop them, so a plan that also pairs these tokens cuts the text
+    once and both read the same shuffle.
     """
     src = F.lower(F.col(text)) if lower else F.col(text)
-    if pattern:
-        return lines.select(*keep, F.explode(T.tokens_matching(src, pattern, rule)).alias("token"))
-    return lines.select(*keep, F.explode(RULES[rule](src)).alias("token"))
+    tokens = T.tokens_matching(src, pattern, rule) if pattern else RULES[rule](src)
+    if dedupe:
+        lines, tokens = cut_lines(lines, tokens, "line_id", keep, dedupe), F.col("_cut")
+    return lines.select(*keep, F.explode(tokens).alias("token"))
 
 
 def count_tokens(
@@ -45,15 +50,16 @@ def count_tokens(
     rule: str = "space",
     by: Sequence[str] = (),
     text: str = "text",
+    dedupe: bool = False,
 ) -> DataFrame:
     """``(*by, token, count)`` for every distinct token matching ``pattern``."""
-    rows = token_rows(lines, text=text, rule=rule, lower=lower, pattern=pattern, keep=by)
+    rows = token_rows(lines, text=text, rule=rule, lower=lower, pattern=pattern, keep=by, dedupe=dedupe)
     return rows.groupBy(*by, "token").agg(F.count(F.lit(1)).alias("count"))
 
 
-def token_counts(lines: DataFrame) -> DataFrame:
+def token_counts(lines: DataFrame, dedupe: bool = False) -> DataFrame:
     """Lower-cased words of 5-25 letters and numbers of 2-12 digits, counted."""
-    return count_tokens(lines, T.KEPT_PATTERN, lower=True)
+    return count_tokens(lines, T.KEPT_PATTERN, lower=True, dedupe=dedupe)
 
 
 def number_token_counts(lines: DataFrame) -> DataFrame:

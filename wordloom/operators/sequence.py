@@ -104,7 +104,7 @@ def boundary_pairs(summary: DataFrame, scope_cols: Sequence[str], bucket_size: i
     )
 
 
-def _cut_lines(lines: DataFrame, cut: Column, order_col: str, scope: Sequence[str], dedupe: bool) -> DataFrame:
+def cut_lines(lines: DataFrame, cut: Column, order_col: str, scope: Sequence[str], dedupe: bool) -> DataFrame:
     """One row per line with ``_cut``, all that is needed of its text.
 
     With ``dedupe`` the copies of an order value (identical re-deliveries) are dropped by an
@@ -146,7 +146,7 @@ def consecutive_pairs(
     row per pair occurrence; aggregate it as needed.
     """
     scope = list(scope_cols)
-    rows = _cut_lines(lines, tokens, order_col, scope, dedupe)
+    rows = cut_lines(lines, tokens, order_col, scope, dedupe)
     placed = rows.select("_cut", F.posexplode("_cut").alias("_pos", "second_token")).where("_pos > 0")
     within = placed.select(F.get("_cut", F.col("_pos") - 1).alias("first_token"), "second_token")
     ends = rows.where(F.size("_cut") > 0).select(
@@ -179,7 +179,7 @@ def selected_pairs(
     """
     scope = list(scope_cols)
     cut = F.struct(inline.cast(PAIR_TYPE).alias("pairs"), first.alias("first"), last.alias("last"))
-    rows = _cut_lines(lines, cut, order_col, scope, dedupe)
+    rows = cut_lines(lines, cut, order_col, scope, dedupe)
     within = rows.select(F.inline("_cut.pairs"))
     ends = rows.where("_cut.first is not null").select(*scope, order_col, F.col("_cut.first").alias("_first"), F.col("_cut.last").alias("_last"))
     return within.unionByName(pairs_between_lines(ends, order_col, scope, bucket_size, levels))

@@ -59,7 +59,8 @@ def text_folder_counts(spark: SparkSession, folders: Sequence[str] | str, out: s
     run on across lines, files and folders, in the order of the files' paths.
     """
     lines = text_files.read_ordered_lines(spark, folders)
-    tokens = Fq.token_counts(lines).select(F.lit("token").alias("kind"), F.col("token").alias("item"), "count")
+    # No line comes twice here; dedupe lets the tokens share the shuffle of the pairs.
+    tokens = Fq.token_counts(lines, dedupe=True).select(F.lit("token").alias("kind"), F.col("token").alias("item"), "count")
     pairs = C.token_pair_counts(lines).select(
         F.lit("pair").alias("kind"), C.T.pair_key("first_token", "second_token").alias("item"), "count"
     )
